@@ -17,6 +17,7 @@ from tallyguard.operators import duplicates as U
 from tallyguard.operators import references as R
 from tallyguard.operators import rules as Q
 from tallyguard.operators import totals as T
+from tallyguard.plans import jobs
 from tallyguard.schemas import RULE_LABELS
 from tallyguard.sources.sinks import roundtrip, write_and_reload
 from tallyguard.sources.tables import read_clients, read_orders
@@ -239,3 +240,15 @@ def report_sink_roundtrip(spark, folder):
     """Write client totals as Parquet and JSON Lines; return the JSON copy read back."""
     copies = roundtrip(_totals(*_inputs(spark, folder)), new_run_dir(spark, "report_sink_roundtrip"))
     return copies["json"]
+
+
+# Publishing jobs -------------------------------------------------------------------
+
+def five_reports(spark, folder):
+    return jobs.five_reports(*_inputs(spark, folder), new_run_dir(spark, "five_reports"))
+
+
+def valid_orders_with_quarantine(spark, folder):
+    return jobs.valid_orders_with_quarantine(
+        *_inputs(spark, folder), new_run_dir(spark, "valid_orders_with_quarantine")
+    )
