@@ -6,7 +6,7 @@ code, every rule on its own) and used in the tests to check them on DuckDB.
 Money stays exact: means and positions are computed in integer cents.
 """
 
-_VALID = """
+VALID_CTE = """
 valid AS (
   SELECT o.id, o.client_id, o.value
   FROM order_book o
@@ -16,7 +16,7 @@ valid AS (
     AND o.client_id IN (SELECT id FROM client_book WHERE id IS NOT NULL)
 )"""
 
-_RULES = """
+RULES_CTE = """
 r_null_id AS (SELECT id, 'null_id' AS reason FROM order_book WHERE id IS NULL),
 r_null_client AS (SELECT id, 'null_client' AS reason FROM order_book WHERE client_id IS NULL),
 r_null_value AS (SELECT id, 'null_value' AS reason FROM order_book WHERE value IS NULL),
@@ -37,12 +37,12 @@ violations AS (
   UNION ALL SELECT * FROM r_conflicting UNION ALL SELECT * FROM r_repeated
   UNION ALL SELECT * FROM r_orphan)"""
 
-_REPORT = """
+REPORT_CTE = """
 report AS (
   SELECT id, array_to_string(list_sort(list_distinct(list(reason))), '; ') AS reasons
   FROM violations GROUP BY id)"""
 
-_TOTALS = f"""{_VALID},
+TOTALS_CTE = f"""{VALID_CTE},
 by_client AS (SELECT client_id, count(*) AS n, sum(value) AS s FROM valid GROUP BY client_id),
 ct AS (
   SELECT c.name AS client_name,
@@ -52,7 +52,7 @@ ct AS (
 
 # Mean: exact sum / n rounded half up to six places, then to cents.
 # Percentiles: the value at position max(1, ceil(p * n)) in ascending order.
-_STATS = f"""{_TOTALS},
+STATS_CTE = f"""{TOTALS_CTE},
 agg AS (SELECT sum(CAST(total_value * 100 AS HUGEINT)) AS s, count(*) AS n FROM ct),
 ranked AS (SELECT total_value AS v, row_number() OVER (ORDER BY total_value) AS rn FROM ct),
 stats AS (
@@ -65,21 +65,21 @@ stats AS (
     (SELECT v FROM ranked WHERE rn = greatest(1, CAST(ceil(0.9 * n) AS BIGINT))) AS p90
   FROM agg)"""
 
-RULE_NULL_ID = f"WITH {_RULES} SELECT * FROM r_null_id"
-RULE_NULL_CLIENT = f"WITH {_RULES} SELECT * FROM r_null_client"
-RULE_NULL_VALUE = f"WITH {_RULES} SELECT * FROM r_null_value"
-RULE_NON_POSITIVE_VALUE = f"WITH {_RULES} SELECT * FROM r_non_positive"
-RULE_CONFLICTING_CLIENT = f"WITH {_RULES} SELECT * FROM r_conflicting"
-RULE_REPEATED_PAIR = f"WITH {_RULES} SELECT * FROM r_repeated"
-RULE_ORPHAN_CLIENT = f"WITH {_RULES} SELECT * FROM r_orphan"
-VIOLATIONS_LONG = f"WITH {_RULES} SELECT * FROM violations"
+RULE_NULL_ID = f"WITH {RULES_CTE} SELECT * FROM r_null_id"
+RULE_NULL_CLIENT = f"WITH {RULES_CTE} SELECT * FROM r_null_client"
+RULE_NULL_VALUE = f"WITH {RULES_CTE} SELECT * FROM r_null_value"
+RULE_NON_POSITIVE_VALUE = f"WITH {RULES_CTE} SELECT * FROM r_non_positive"
+RULE_CONFLICTING_CLIENT = f"WITH {RULES_CTE} SELECT * FROM r_conflicting"
+RULE_REPEATED_PAIR = f"WITH {RULES_CTE} SELECT * FROM r_repeated"
+RULE_ORPHAN_CLIENT = f"WITH {RULES_CTE} SELECT * FROM r_orphan"
+VIOLATIONS_LONG = f"WITH {RULES_CTE} SELECT * FROM violations"
 
 ORPHANS_INCLUDING_NULL = """
 SELECT o.id, 'orphan_client' AS reason FROM order_book o
 WHERE NOT EXISTS (SELECT 1 FROM client_book c WHERE c.id = o.client_id)"""
 
 RULE_SUMMARY = f"""
-WITH {_RULES},
+WITH {RULES_CTE},
 labels(reason) AS (VALUES ('null_id'), ('null_client'), ('null_value'), ('non_positive_value'),
                           ('conflicting_client'), ('repeated_pair'), ('orphan_client'))
 SELECT l.reason,
@@ -90,11 +90,11 @@ FROM labels l LEFT JOIN violations v ON v.reason = l.reason
 GROUP BY l.reason"""
 
 QUALITY_REPORT = f"""
-WITH {_RULES}, {_REPORT}
+WITH {RULES_CTE}, {REPORT_CTE}
 SELECT id, reasons FROM report ORDER BY id ASC NULLS LAST"""
 
 QUALITY_FLAGS_WIDE = f"""
-WITH {_RULES}, ids AS (SELECT DISTINCT id FROM order_book)
+WITH {RULES_CTE}, ids AS (SELECT DISTINCT id FROM order_book)
 SELECT i.id,
   {", ".join(
       f"coalesce(bool_or(v.reason = '{label}'), false) AS {label}"
@@ -103,17 +103,17 @@ SELECT i.id,
 FROM ids i LEFT JOIN violations v ON v.id IS NOT DISTINCT FROM i.id
 GROUP BY i.id"""
 
-VALID_ORDERS = f"WITH {_VALID} SELECT * FROM valid"
+VALID_ORDERS = f"WITH {VALID_CTE} SELECT * FROM valid"
 
 ID_DISPOSITION = f"""
-WITH {_VALID}
+WITH {VALID_CTE}
 SELECT o.id,
        CASE WHEN o.id IN (SELECT id FROM valid) THEN 'valid' ELSE 'rejected' END AS status,
        CAST(count(*) AS BIGINT) AS row_count
 FROM order_book o WHERE o.id IS NOT NULL GROUP BY o.id"""
 
 REJECTED_ORDER_ROWS = f"""
-WITH {_RULES}, {_REPORT}
+WITH {RULES_CTE}, {REPORT_CTE}
 SELECT o.id, o.client_id, o.value, r.reasons
 FROM order_book o JOIN report r ON o.id IS NOT DISTINCT FROM r.id"""
 
@@ -161,15 +161,15 @@ SELECT o.id, o.client_id, o.value, c.name AS client_name
 FROM order_book o JOIN client_book c ON o.client_id = c.id"""
 
 TOTALS_BY_CLIENT_ID = f"""
-WITH {_VALID}
+WITH {VALID_CTE}
 SELECT client_id, CAST(count(*) AS BIGINT) AS order_count,
        CAST(sum(value) AS DECIMAL(20,2)) AS total_value
 FROM valid GROUP BY client_id"""
 
-CLIENT_TOTALS = f"WITH {_TOTALS} SELECT * FROM ct ORDER BY total_value DESC"
+CLIENT_TOTALS = f"WITH {TOTALS_CTE} SELECT * FROM ct ORDER BY total_value DESC"
 
 CLIENT_TOTALS_BY_ID = f"""
-WITH {_VALID},
+WITH {VALID_CTE},
 by_client AS (SELECT client_id, count(*) AS n, sum(value) AS s FROM valid GROUP BY client_id)
 SELECT c.id AS client_id,
        CAST(coalesce(b.n, 0) AS BIGINT) AS order_count,
@@ -180,18 +180,18 @@ WHERE c.id IS NOT NULL
 GROUP BY c.id, b.n, b.s"""
 
 IDLE_CLIENTS = f"""
-WITH {_VALID}
+WITH {VALID_CTE}
 SELECT c.id AS client_id, c.name AS client_name FROM client_book c
 WHERE c.id IS NULL OR c.id NOT IN (SELECT client_id FROM valid)"""
 
 TOTAL_OVERFLOW_CLIENTS = f"""
-WITH {_VALID}
+WITH {VALID_CTE}
 SELECT client_id, CAST(count(*) AS BIGINT) AS order_count,
        CAST(sum(value) AS DECIMAL(20,2)) AS total_value
 FROM valid GROUP BY client_id HAVING sum(value) >= 1000000000"""
 
 CLIENT_REJECTION_COUNTS = f"""
-WITH {_VALID},
+WITH {VALID_CTE},
 rows_ AS (SELECT client_id, count(*) AS n FROM order_book WHERE client_id IS NOT NULL GROUP BY client_id),
 ok AS (SELECT client_id, count(*) AS n FROM valid GROUP BY client_id)
 SELECT r.client_id,
@@ -210,39 +210,39 @@ SELECT p.id AS client_id, p.name AS client_name,
 FROM pairs p JOIN kept k ON k.client_id = p.id
 GROUP BY p.id, p.name"""
 
-TOTAL_STATISTICS_EXACT = f"WITH {_STATS} SELECT * FROM stats"
+TOTAL_STATISTICS_EXACT = f"WITH {STATS_CTE} SELECT * FROM stats"
 
 STATISTICS_LONG = f"""
-WITH {_STATS}
+WITH {STATS_CTE}
 SELECT 'mean_value' AS metric, CAST(mean_value AS DOUBLE) AS value FROM stats
 UNION ALL SELECT 'median_value', CAST(median_value AS DOUBLE) FROM stats
 UNION ALL SELECT 'p10', CAST(p10 AS DOUBLE) FROM stats
 UNION ALL SELECT 'p90', CAST(p90 AS DOUBLE) FROM stats"""
 
 CLIENTS_ABOVE_MEAN = f"""
-WITH {_STATS}
+WITH {STATS_CTE}
 SELECT ct.* FROM ct, stats WHERE ct.total_value > stats.mean_value
 ORDER BY total_value DESC, client_name ASC NULLS FIRST"""
 
 CLIENTS_IN_PERCENTILE_BAND = f"""
-WITH {_STATS}
+WITH {STATS_CTE}
 SELECT ct.* FROM ct, stats WHERE ct.total_value BETWEEN stats.p10 AND stats.p90
 ORDER BY total_value DESC, client_name ASC NULLS FIRST"""
 
 CLIENTS_ABOVE_RAW_MEAN = f"""
-WITH {_STATS}
+WITH {STATS_CTE}
 SELECT ct.* FROM ct, agg WHERE CAST(ct.total_value * 100 AS HUGEINT) * agg.n > agg.s
 ORDER BY total_value"""
 
 SEGMENT_MEMBERSHIP = f"""
-WITH {_STATS}
+WITH {STATS_CTE}
 SELECT ct.*,
        coalesce(ct.total_value > stats.mean_value, false) AS above_mean,
        coalesce(ct.total_value BETWEEN stats.p10 AND stats.p90, false) AS in_band
 FROM ct, stats"""
 
 TOP_CLIENTS = f"""
-WITH {_TOTALS}
+WITH {TOTALS_CTE}
 SELECT CAST(row_number() OVER (
          ORDER BY total_value DESC, client_name ASC NULLS FIRST, order_count DESC) AS BIGINT)
          AS position,
@@ -251,7 +251,7 @@ FROM ct
 ORDER BY position LIMIT 20"""
 
 LOWEST_IN_SEGMENT = f"""
-WITH {_STATS},
+WITH {STATS_CTE},
 seg AS (
   SELECT 'above_mean' AS segment, ct.* FROM ct, stats WHERE ct.total_value > stats.mean_value
   UNION ALL
@@ -265,10 +265,10 @@ seg_ranked AS (
   FROM seg)
 SELECT * FROM seg_ranked WHERE position <= 10"""
 
-REPORT_SINK_ROUNDTRIP = f"WITH {_TOTALS} SELECT * FROM ct"
+REPORT_SINK_ROUNDTRIP = f"WITH {TOTALS_CTE} SELECT * FROM ct"
 
 FIVE_REPORTS = f"""
-WITH {_RULES}, {_REPORT}, {_STATS}
+WITH {RULES_CTE}, {REPORT_CTE}, {STATS_CTE}
 SELECT 'quality_report' AS report, CAST(count(*) AS BIGINT) AS row_count FROM report
 UNION ALL SELECT 'client_totals', CAST(count(*) AS BIGINT) FROM ct
 UNION ALL SELECT 'total_statistics_exact', CAST(count(*) AS BIGINT) FROM stats
@@ -278,7 +278,7 @@ UNION ALL SELECT 'clients_in_percentile_band', CAST(count(*) AS BIGINT)
   FROM ct, stats WHERE ct.total_value BETWEEN stats.p10 AND stats.p90"""
 
 VALID_ORDERS_WITH_QUARANTINE = f"""
-WITH {_VALID}
+WITH {VALID_CTE}
 SELECT 'valid_orders' AS target, CAST(count(*) AS BIGINT) AS row_count,
        CAST(sum(value) AS DECIMAL(20,2)) AS value_sum FROM valid
 UNION ALL
