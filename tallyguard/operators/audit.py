@@ -62,7 +62,10 @@ def id_summary(orders: DataFrame, clients: DataFrame) -> DataFrame:
     Columns: ``id``, ``rows``, ``client_id`` and ``value`` (the row's own when
     ``rows`` is 1), and a boolean column named after each rule label.
     """
-    pairs = _with_known_flag(pair_summary(orders), clients)
+    return _summarize_pairs(_with_known_flag(pair_summary(orders), clients))
+
+
+def _summarize_pairs(pairs: DataFrame) -> DataFrame:
     client = F.col("client_id")
     per_id = pairs.groupBy("id").agg(
         F.sum("rows").alias("rows"),
@@ -161,8 +164,70 @@ def rule_summary(findings: DataFrame, labels: DataFrame) -> DataFrame:
         F.count_distinct("id").alias("distinct_ids"),
         F.count_if(F.col("id").isNull()).alias("null_id_findings"),
     )
+    return rule_summary_counts(counts, labels)
+
+
+def known_pairs(orders: DataFrame, clients: DataFrame) -> DataFrame:
+    """The pair summary with each pair's client checked against the client records."""
+    return _with_known_flag(pair_summary(orders), clients)
+
+
+def id_summary_from_pairs(pairs: DataFrame) -> DataFrame:
+    """The per-id audit of an already checked pair summary (see ``known_pairs``)."""
+    return _summarize_pairs(pairs)
+
+
+def rule_counts_from_pairs(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per rule: findings, distinct non-null ids and null-id findings, from checked pairs.
+
+    Row rules count rows, the conflicting rule one finding per id and the
+    repeated-pair rule one per repeated pair, exactly as the finding list
+    would, but without materialising the findings.
+    """
+    has_id = F.col("id").isNotNull()
+    client = F.col("client_id")
+    orphan = client.isNotNull() & F.col("known").isNull()
+    row_rules = {
+        NULL_ID: (~has_id, F.col("rows")),
+        NULL_CLIENT: (client.isNull(), F.col("rows")),
+        NULL_VALUE: (F.col("null_value_rows") > 0, F.col("null_value_rows")),
+        NON_POSITIVE_VALUE: (F.col("non_positive_rows") > 0, F.col("non_positive_rows")),
+        REPEATED_PAIR: (has_id & (F.col("rows") > 1), F.lit(1).cast("bigint")),
+        ORPHAN_CLIENT: (orphan, F.col("rows")),
+    }
+    tagged = pairs.select(
+        "id",
+        F.explode(
+            F.array(*[
+                F.struct(F.lit(label).alias("reason"), F.when(fires, n).otherwise(0).alias("n"))
+                for label, (fires, n) in row_rules.items()
+            ])
+        ).alias("f"),
+    ).where(F.col("f.n") > 0)
+    per_rule = tagged.groupBy(F.col("f.reason").alias("reason")).agg(
+        F.sum("f.n").alias("findings"),
+        F.count_distinct("id").alias("distinct_ids"),
+        F.sum(F.when(F.col("id").isNull(), F.col("f.n")).otherwise(0)).alias("null_id_findings"),
+    )
+    conflicting = (
+        pairs.where(has_id & client.isNotNull())
+        .groupBy("id")
+        .agg(F.min(client).alias("lo"), F.max(client).alias("hi"))
+        .where(F.col("lo") < F.col("hi"))
+        .agg(F.count(F.lit(1)).alias("findings"))
+        .select(
+            F.lit(CONFLICTING_CLIENT).alias("reason"),
+            "findings",
+            F.col("findings").alias("distinct_ids"),
+            F.lit(0).cast("bigint").alias("null_id_findings"),
+        )
+    )
+    return rule_summary_counts(per_rule.unionByName(conflicting), labels)
+
+
+def rule_summary_counts(counts: DataFrame, labels: DataFrame) -> DataFrame:
     return labels.join(counts, "reason", "left").select(
         "reason",
-        *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c)
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
           for c in ("findings", "distinct_ids", "null_id_findings")],
     )
