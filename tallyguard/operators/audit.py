@@ -169,7 +169,12 @@ def rule_summary(findings: DataFrame, labels: DataFrame) -> DataFrame:
 
 def known_pairs(orders: DataFrame, clients: DataFrame) -> DataFrame:
     """The pair summary with each pair's client checked against the client records."""
-    return _with_known_flag(pair_summary(orders), clients)
+    return check_pairs(pair_summary(orders), clients)
+
+
+def check_pairs(pairs: DataFrame, clients: DataFrame) -> DataFrame:
+    """Add ``known`` (true, or null for an unknown or missing client) to a pair summary."""
+    return _with_known_flag(pairs, clients)
 
 
 def id_summary_from_pairs(pairs: DataFrame) -> DataFrame:

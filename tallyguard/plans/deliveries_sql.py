@@ -154,3 +154,25 @@ UNION ALL SELECT 'clients_above_mean', CAST(count(*) AS BIGINT)
   FROM ct, stats WHERE ct.total_value > stats.mean_value
 UNION ALL SELECT 'clients_in_percentile_band', CAST(count(*) AS BIGINT)
   FROM ct, stats WHERE ct.total_value BETWEEN stats.p10 AND stats.p90"""
+
+RULE_SUMMARY_FROM_JSON = f"""
+WITH {_BOOKS}, {RULES_CTE},
+labels(reason) AS (VALUES ('null_id'), ('null_client'), ('null_value'), ('non_positive_value'),
+                          ('conflicting_client'), ('repeated_pair'), ('orphan_client'))
+SELECT l.reason,
+       CAST(count(v.reason) AS BIGINT) AS findings,
+       CAST(count(DISTINCT v.id) AS BIGINT) AS distinct_ids,
+       CAST(count(v.reason) FILTER (WHERE v.id IS NULL) AS BIGINT) AS null_id_findings
+FROM labels l LEFT JOIN violations v ON v.reason = l.reason
+GROUP BY l.reason"""
+
+CLIENT_TOTALS_BY_ID_FROM_JSON = f"""
+WITH {_BOOKS}, {VALID_CTE},
+by_client AS (SELECT client_id, count(*) AS n, sum(value) AS s FROM valid GROUP BY client_id)
+SELECT c.id AS client_id,
+       CAST(coalesce(b.n, 0) AS BIGINT) AS order_count,
+       CAST(coalesce(b.s, 0) AS DECIMAL(20,2)) AS total_value,
+       CAST(count(*) AS BIGINT) AS records
+FROM client_book c LEFT JOIN by_client b ON c.id = b.client_id
+WHERE c.id IS NOT NULL
+GROUP BY c.id, b.n, b.s"""
