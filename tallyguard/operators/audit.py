@@ -47,13 +47,23 @@ def pair_summary(orders: DataFrame) -> DataFrame:
     )
 
 
+NULL_KEY_SPREAD = 1024
+
+
 def _with_known_flag(pairs: DataFrame, clients: DataFrame) -> DataFrame:
-    keys = known_client_ids(clients).withColumn("known", F.lit(True))
-    with_client = pairs.where(F.col("client_id").isNotNull()).join(keys, "client_id", "left")
-    without_client = pairs.where(F.col("client_id").isNull()).withColumn(
-        "known", F.lit(None).cast("boolean")
+    # One left join on (client key, client is null).  A pair without a client
+    # gets a spread key derived from its order id and can never match, since
+    # every client key has the flag false; so those pairs neither meet the
+    # client table nor pile into the one partition a null key hashes to.
+    keys = known_client_ids(clients).select(
+        F.col("client_id").alias("_key"), F.lit(False).alias("_no_client"), F.lit(True).alias("known")
+    )
+    no_client = F.col("client_id").isNull()
+    spread = F.pmod(F.xxhash64("id"), F.lit(NULL_KEY_SPREAD))
+    keyed = pairs.withColumn("_key", F.coalesce(F.col("client_id"), spread)).withColumn(
+        "_no_client", no_client
     )
-    return with_client.unionByName(without_client)
+    return keyed.join(keys, ["_key", "_no_client"], "left").drop("_key", "_no_client")
 
 
 def id_summary(orders: DataFrame, clients: DataFrame) -> DataFrame:
@@ -142,15 +152,23 @@ def rejected_order_rows(orders: DataFrame, report: DataFrame) -> DataFrame:
     """Every order row that was not accepted, with the reasons of its id.
 
     A row is rejected exactly when its id is in the report (null ids always
-    are).  Rows with a null id take the single null-id report row through a
-    broadcast of that one row; the rest join the report by id.
+    are).  One join on (id key, id is null): rows with a null id get a spread
+    key, and the single null-id report row is repeated once per spread value
+    (a fixed ``NULL_KEY_SPREAD`` rows), so null-id rows find their reasons
+    without crowding into one partition.
     """
-    null_reasons = report.where(F.col("id").isNull()).select("reasons").limit(1)
-    without_id = orders.where(F.col("id").isNull()).crossJoin(F.broadcast(null_reasons))
-    keyed = report.where(F.col("id").isNotNull())
-    with_id = orders.where(F.col("id").isNotNull()).join(keyed, "id", "inner")
-    cols = ["id", "client_id", "value", "reasons"]
-    return with_id.select(cols).unionByName(without_id.select(cols))
+    no_id = F.col("id").isNull()
+    spread = F.pmod(F.xxhash64("client_id", "value"), F.lit(NULL_KEY_SPREAD))
+    rows = orders.withColumn("_key", F.coalesce(F.col("id"), spread)).withColumn("_no_id", no_id)
+    spread_keys = F.when(
+        no_id, F.sequence(F.lit(0), F.lit(NULL_KEY_SPREAD - 1)).cast("array<bigint>")
+    ).otherwise(F.array(F.col("id")))
+    reasons = report.select(
+        F.explode(spread_keys).alias("_key"), no_id.alias("_no_id"), "reasons"
+    )
+    return rows.join(reasons, ["_key", "_no_id"], "inner").select(
+        "id", "client_id", "value", "reasons"
+    )
 
 
 def rule_summary(findings: DataFrame, labels: DataFrame) -> DataFrame:
