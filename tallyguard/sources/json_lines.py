@@ -37,6 +37,21 @@ def _all_null(schema: T.StructType) -> Column:
     return F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Give parsing at least one task per core.
+
+    Parsing is CPU-bound; a delivery read from a few large files would
+    otherwise be parsed by as few tasks as it has input splits.  Inputs that
+    already have enough splits (the usual case on a cluster) are left as
+    they are, so this costs nothing at scale.
+    """
+    spark = lines.sparkSession
+    wanted = spark.sparkContext.defaultParallelism
+    if lines.isStreaming or lines.rdd.getNumPartitions() >= wanted:
+        return lines
+    return lines.repartition(wanted)
+
+
 def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Parse each line; one output row per input line.
 
@@ -46,21 +61,36 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """
     text_schema = _text_schema(schema)
     line = F.col("line")
-    text_obj = F.from_json(
-        line,
-        T.StructType(text_schema.fields + [T.StructField(_MALFORMED, T.StringType(), True)]),
-        {"columnNameOfCorruptRecord": _MALFORMED, "mode": "PERMISSIVE"},
+    # Each parse is its own column, computed once per line: the optimizer
+    # keeps such expensive expressions in place instead of repeating them in
+    # every branch that reads them.
+    parsed = (
+        spread_for_parsing(lines)
+        .withColumn(
+            "_text",
+            F.from_json(
+                line,
+                T.StructType(text_schema.fields + [T.StructField(_MALFORMED, T.StringType(), True)]),
+                {"columnNameOfCorruptRecord": _MALFORMED, "mode": "PERMISSIVE"},
+            ),
+        )
+        .withColumn("_is_array", line.rlike(r"^\s*\["))
+    )
+    as_array = F.col("_is_array") & F.col("_text").isNotNull()
+    parsed = (
+        parsed.withColumn("_arr", F.when(as_array, F.from_json(line, T.ArrayType(schema))))
+        .withColumn("_arr_text", F.when(as_array, F.from_json(line, T.ArrayType(text_schema))))
+        .withColumn(
+            "_obj",
+            F.when(~F.col("_is_array") & F.col("_text").isNotNull(), F.from_json(line, schema)),
+        )
     )
-    typed_arr = F.from_json(line, T.ArrayType(schema))
-    text_arr = F.from_json(line, T.ArrayType(text_schema))
-
-    parsed = lines.withColumn("_text", text_obj).withColumn("_is_array", line.rlike(r"^\s*\["))
     blank = F.col("_text").isNull()
     malformed = (
         F.when(blank, F.lit(False))
         .when(
             F.col("_is_array"),
-            typed_arr.isNull() | F.exists(typed_arr, lambda r: r.isNull()),
+            F.col("_arr").isNull() | F.exists("_arr", lambda r: r.isNull()),
         )
         .otherwise(F.col(f"_text.{_MALFORMED}").isNotNull())
     )
@@ -69,12 +99,12 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     typed = (
         F.when(F.col("blank"), F.array().cast(T.ArrayType(schema)))
         .when(F.col("not_json"), F.array(_all_null(schema)))
-        .when(F.col("_is_array"), typed_arr)
-        .otherwise(F.array(F.from_json(line, schema)))
+        .when(F.col("_is_array"), F.col("_arr"))
+        .otherwise(F.array(F.col("_obj")))
     )
     text = (
         F.when(F.col("blank") | F.col("not_json"), F.array().cast(T.ArrayType(text_schema)))
-        .when(F.col("_is_array"), text_arr)
+        .when(F.col("_is_array"), F.col("_arr_text"))
         .otherwise(F.array(F.struct(*[F.col(f"_text.{f.name}").alias(f.name)
                                       for f in text_schema.fields])))
     )
@@ -88,7 +118,13 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
 
     pairs = F.zip_with(F.col("_texts"), F.col("records"), lambda t, r: F.struct(t.alias("t"), r.alias("r")))
     parsed = parsed.withColumn("bad_field", F.coalesce(F.exists(pairs, unreadable), F.lit(False)))
-    return parsed.drop("_text", "_is_array", "_texts")
+    out = [c for c in parsed.columns
+           if c not in ("_text", "_is_array", "_arr", "_arr_text", "_obj", "_texts")]
+    # Emit the parsed line as the output of a one-row generator.  Filters on
+    # parse results (an explode's implied non-empty check, a reject filter)
+    # then stay above it instead of being pushed into the scan, where they
+    # would parse every line a second time before the work is spread out.
+    return parsed.select(F.inline_outer(F.array(F.struct(*out))))
 
 
 def records(parsed: DataFrame, schema: T.StructType, keep_source: bool = False) -> DataFrame:
