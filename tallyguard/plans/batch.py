@@ -196,7 +196,8 @@ def statistics_long(spark, folder):
 
 
 def _totals_and_stats(spark, folder):
-    totals = _totals(*_inputs(spark, folder))
+    # The totals feed the statistics and the segment filter: store them once.
+    totals = write_and_reload(_totals(*_inputs(spark, folder)), new_run_dir(spark, "client_totals"))
     return totals, D.total_statistics_exact(totals)
 
 
@@ -252,3 +253,34 @@ def valid_orders_with_quarantine(spark, folder):
     return jobs.valid_orders_with_quarantine(
         *_inputs(spark, folder), new_run_dir(spark, "valid_orders_with_quarantine")
     )
+
+
+def prototype_report_run(spark, folder):
+    """The early all-in-one job: keep one row per order id, total per client, print
+    the four metrics and the ten lowest totals of the two segments.
+
+    Totals are those of ``active_client_totals`` (deduplicated, otherwise
+    unchecked orders); the segments use the unrounded mean and sketch-based
+    P10 and P90, as the early job did.  One long table with a ``section``
+    column: 'metric' rows carry (metric, value), segment rows a position and
+    the client's figures.
+    """
+    orders, clients = _inputs(spark, folder)
+    totals = write_and_reload(
+        T.active_client_totals(U.dedup_keep_one(orders), clients)
+        .select(*D.TOTAL_COLUMNS),
+        new_run_dir(spark, "prototype_report_run"),
+    )
+    stats = D.total_statistics_approx(totals)
+    metrics = D.statistics_long(stats).select(
+        F.lit("metric").alias("section"), F.lit(None).cast("bigint").alias("position"),
+        F.lit(None).cast("string").alias("client_name"), F.lit(None).cast("bigint").alias("order_count"),
+        F.lit(None).cast("decimal(20,2)").alias("total_value"), "metric", "value",
+    )
+    segments = D.lowest_n(D.above_raw_mean(totals), "above_mean", 10).unionByName(
+        D.lowest_n(D.in_band(totals, stats), "in_band", 10)
+    ).select(
+        F.col("segment").alias("section"), "position", *D.TOTAL_COLUMNS,
+        F.lit(None).cast("string").alias("metric"), F.lit(None).cast("double").alias("value"),
+    )
+    return metrics.unionByName(segments)
