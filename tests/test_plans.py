@@ -35,3 +35,18 @@ def test_row_filter_reaches_the_scan(spark, data_root):
     df = U.filter_complete_positive(read_orders(spark, f"{data_root}/sf0.001"))
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(id), IsNotNull(client_id), IsNotNull(value)" in plan
+
+
+def test_percentiles_read_one_range_shuffle(spark, data_root):
+    # Both readers of the range partitions must see the same slices: the
+    # shuffle runs once and the second reader reuses it.
+    from tallyguard.operators import distribution as D
+
+    values = spark.read.parquet(f"{data_root}/sf0.001/client_book.parquet").selectExpr(
+        "cast(id % 1000 as decimal(20,2)) as total_value"
+    )
+    result = D.exact_percentiles(values, "total_value", {"a": 0.5, "b": 0.1})
+    result.collect()
+    plan = _plan(result).split("== Initial Plan ==")[0]
+    assert plan.count("ReusedExchange") >= 1
+    assert plan.count("Exchange rangepartitioning") == 2  # the shuffle and its reuse
