@@ -1,4 +1,4 @@
-"""Hand-worked examples: the reference scenario and the edge cases.
+"""Hand-worked examples: a basic scenario and the edge cases.
 
 All names and figures below are made up for the tests.
 """
