@@ -3,7 +3,9 @@
 Each function reads the two tables from ``folder`` and returns a lazy
 DataFrame; the reports that the job publishes are also written as tables to a
 fresh run folder under the session's shared checkpoint folder, and the
-returned DataFrame reads those written rows.
+returned DataFrame reads those written rows in presentation order.  Tables
+are written unsorted (a stored table promises no row order), so each report
+pays for one global sort, at presentation.
 """
 
 from __future__ import annotations
@@ -93,7 +95,7 @@ def rule_summary(spark, folder):
 
 def quality_report(spark, folder):
     report = A.quality_report(A.id_summary(*_inputs(spark, folder)))
-    return A.sort_report(_published(A.sort_report(report), spark, "quality_report"))
+    return A.sort_report(_published(report, spark, "quality_report"))
 
 
 def quality_flags_wide(spark, folder):
@@ -153,7 +155,7 @@ def totals_by_client_id(spark, folder):
 
 def client_totals(spark, folder):
     totals = _totals(*_inputs(spark, folder))
-    return T.sort_totals(_published(T.sort_totals(totals), spark, "client_totals"))
+    return T.sort_totals(_published(totals, spark, "client_totals"))
 
 
 def client_totals_by_id(spark, folder):
@@ -203,14 +205,12 @@ def _totals_and_stats(spark, folder):
 
 def clients_above_mean(spark, folder):
     segment = D.above_mean(*_totals_and_stats(spark, folder))
-    return D.sort_segment(_published(D.sort_segment(segment), spark, "clients_above_mean"))
+    return D.sort_segment(_published(segment, spark, "clients_above_mean"))
 
 
 def clients_in_percentile_band(spark, folder):
     segment = D.in_band(*_totals_and_stats(spark, folder))
-    return D.sort_segment(
-        _published(D.sort_segment(segment), spark, "clients_in_percentile_band")
-    )
+    return D.sort_segment(_published(segment, spark, "clients_in_percentile_band"))
 
 
 def clients_above_raw_mean(spark, folder):

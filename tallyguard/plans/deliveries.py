@@ -79,7 +79,7 @@ def client_json_ingest(spark, folder):
 def quality_report_from_json(spark, folder):
     report = A.quality_report(A.id_summary(*_inputs(spark, folder)))
     out = new_run_dir(spark, "quality_report_from_json")
-    return A.sort_report(write_and_reload(A.sort_report(report), out))
+    return A.sort_report(write_and_reload(report, out))
 
 
 def valid_orders_from_json(spark, folder):
@@ -90,7 +90,7 @@ def client_totals_from_json(spark, folder):
     orders, clients = _inputs(spark, folder)
     out = new_run_dir(spark, "client_totals_from_json")
     valid = write_and_reload(A.valid_orders(A.id_summary(orders, clients)), f"{out}/valid_orders")
-    totals = T.sort_totals(T.client_totals(valid, clients))
+    totals = T.client_totals(valid, clients)
     return T.sort_totals(write_and_reload(totals, f"{out}/client_totals"))
 
 

@@ -50,21 +50,21 @@ def five_reports(orders: DataFrame, clients: DataFrame, out_dir: str) -> DataFra
     2. client_totals: per client record, accepted-order count and total.
     3. total_statistics_exact: mean, median, P10 and P90 of the totals.
     4. clients_above_mean and 5. clients_in_percentile_band: the segments.
+
+    Tables are written unsorted; ``sort_report``, ``sort_totals`` and
+    ``sort_segment`` give their presentation order when read.
     """
     summary = write_and_reload(A.id_summary(orders, clients), f"{out_dir}/_id_summary")
     written = {}
-    write_table(A.sort_report(A.quality_report(summary)), f"{out_dir}/quality_report")
+    write_table(A.quality_report(summary), f"{out_dir}/quality_report")
     totals = write_and_reload(
-        TT.sort_totals(TT.client_totals(A.valid_orders(summary), clients)),
-        f"{out_dir}/client_totals",
+        TT.client_totals(A.valid_orders(summary), clients), f"{out_dir}/client_totals"
     )
     stats = write_and_reload(
         D.total_statistics_exact(totals), f"{out_dir}/total_statistics_exact"
     )
-    write_table(D.sort_segment(D.above_mean(totals, stats)), f"{out_dir}/clients_above_mean")
-    write_table(
-        D.sort_segment(D.in_band(totals, stats)), f"{out_dir}/clients_in_percentile_band"
-    )
+    write_table(D.above_mean(totals, stats), f"{out_dir}/clients_above_mean")
+    write_table(D.in_band(totals, stats), f"{out_dir}/clients_in_percentile_band")
     spark = orders.sparkSession
     for name in FIVE_REPORTS:
         written[name] = spark.read.parquet(f"{out_dir}/{name}")
