@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +21,7 @@ from tallyguard.operators import audit as A
 from tallyguard.operators import distribution as D
 from tallyguard.operators import totals as TT
 from tallyguard.sources import json_lines as J
-from tallyguard.sources.sinks import read_back, write_and_reload, write_table
+from tallyguard.sources.sinks import write_and_reload, write_table
 
 FIVE_REPORTS = (
     "quality_report",
@@ -93,19 +92,13 @@ def valid_orders_with_quarantine(orders: DataFrame, clients: DataFrame, out_dir:
 def ingest_lines(lines: DataFrame, schema: T.StructType, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Load delivered lines into a typed table and a quarantine of non-JSON lines.
 
-    The typed table keeps each record's file_name and line_no.  Lines are
-    parsed once; the parsed lines are kept for both writes.
+    Lines are read and parsed once: the typed records (with file_name and
+    line_no) and the quarantined lines are written in one pass as the two
+    ``kind`` partitions of ``out_dir``.  Returns (records, quarantine).
     """
-    parsed = J.parse_lines(lines, schema).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        typed = J.loadable(parsed, schema)
-        held = J.quarantine(parsed)
-        write_table(typed, f"{out_dir}/records")
-        write_table(held, f"{out_dir}/quarantine")
-    finally:
-        parsed.unpersist()
-    spark = lines.sparkSession
+    J.outcomes(J.parse_lines(lines, schema), schema).write.partitionBy("kind").parquet(out_dir)
+    stored = lines.sparkSession.read.parquet(out_dir)
     return (
-        read_back(spark, f"{out_dir}/records", typed.schema),
-        read_back(spark, f"{out_dir}/quarantine", held.schema),
+        J.outcome_table(stored, J.OUTCOME_RECORDS, schema),
+        J.outcome_table(stored, J.OUTCOME_QUARANTINE, schema),
     )

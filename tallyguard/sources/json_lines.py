@@ -171,3 +171,51 @@ def file_summary(parsed: DataFrame) -> DataFrame:
         F.count_if(F.col("not_json")).alias("not_json_lines"),
         F.count_if(~F.col("not_json") & F.col("bad_field")).alias("bad_field_lines"),
     )
+
+
+OUTCOME_RECORDS = "records"
+OUTCOME_QUARANTINE = "quarantine"
+
+
+def outcomes(parsed: DataFrame, schema: T.StructType) -> DataFrame:
+    """Both load outcomes of the lines in one pass, tagged by ``kind``.
+
+    A JSON line gives its typed records (kind 'records'); a line that is not
+    JSON gives itself (kind 'quarantine').  Columns: kind, file_name,
+    line_no, the declared fields (null for quarantined lines), line and
+    landed_at (null for records).  Written partitioned by ``kind``, the two
+    partitions are the typed table and the quarantine table.
+    """
+    fields = [f.name for f in schema.fields]
+
+    def as_record(r: Column) -> Column:
+        return F.struct(
+            F.lit(OUTCOME_RECORDS).alias("kind"),
+            *[r[name].alias(name) for name in fields],
+            F.lit(None).cast("string").alias("line"),
+            F.lit(None).cast("timestamp").alias("landed_at"),
+        )
+
+    held = F.struct(
+        F.lit(OUTCOME_QUARANTINE).alias("kind"),
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields],
+        F.col("line").alias("line"),
+        F.col("landed_at").alias("landed_at"),
+    )
+    rows = F.when(F.col("not_json"), F.array(held)).otherwise(F.transform("records", as_record))
+    return parsed.select("file_name", "line_no", F.explode(rows).alias("_o")).select(
+        F.col("_o.kind").alias("kind"),
+        "file_name",
+        "line_no",
+        *[F.col(f"_o.{name}").alias(name) for name in fields],
+        F.col("_o.line").alias("line"),
+        F.col("_o.landed_at").alias("landed_at"),
+    )
+
+
+def outcome_table(outcome_rows: DataFrame, kind: str, schema: T.StructType) -> DataFrame:
+    """The typed table (``records``) or the quarantine (``quarantine``) of stored outcomes."""
+    chosen = outcome_rows.where(F.col("kind") == kind)
+    if kind == OUTCOME_RECORDS:
+        return chosen.select("file_name", "line_no", *[f.name for f in schema.fields])
+    return chosen.select("file_name", "line_no", "line", "landed_at")

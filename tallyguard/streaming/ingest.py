@@ -1,7 +1,8 @@
 """Continuous typed ingestion of delivered JSON Lines files.
 
-Each micro-batch of lines is parsed once and written as two tables: the typed
-records with their source line, and a quarantine of lines that are not JSON.
+Each micro-batch of lines is parsed once and written in one pass as two
+``kind`` partitions: the typed records with their source line, and a
+quarantine of lines that are not JSON.
 A batch writes into its own ``batch_id=N`` folder with overwrite, so when a
 restart replays a batch (same id, same files, as the checkpoint guarantees)
 it replaces its earlier partial output instead of adding to it: every record
@@ -10,7 +11,6 @@ lands exactly once.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -20,16 +20,9 @@ from tallyguard.sources import json_lines as J
 
 def _batch_writer(schema: T.StructType, out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = J.parse_lines(batch, schema).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            J.loadable(parsed, schema).write.mode("overwrite").parquet(
-                f"{out_dir}/records/batch_id={batch_id}"
-            )
-            J.quarantine(parsed).write.mode("overwrite").parquet(
-                f"{out_dir}/quarantine/batch_id={batch_id}"
-            )
-        finally:
-            parsed.unpersist()
+        J.outcomes(J.parse_lines(batch, schema), schema).write.mode("overwrite").partitionBy(
+            "kind"
+        ).parquet(f"{out_dir}/batch_id={batch_id}")
 
     return write
 
@@ -37,7 +30,7 @@ def _batch_writer(schema: T.StructType, out_dir: str):
 def start_ingest(
     lines: DataFrame, schema: T.StructType, out_dir: str, checkpoint: str, until_caught_up: bool = True
 ) -> StreamingQuery:
-    """Start ingesting a line stream into ``out_dir``/records and ``out_dir``/quarantine.
+    """Start ingesting a line stream into ``out_dir`` (records and quarantine by ``kind``).
 
     With ``until_caught_up`` the query processes everything available (in
     several micro-batches) and stops; otherwise it keeps running.
@@ -52,11 +45,9 @@ def start_ingest(
 
 def ingested(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
     """The records ingested so far, with their source line."""
-    cols = ["file_name", "line_no", *[f.name for f in schema.fields]]
-    return spark.read.parquet(f"{out_dir}/records").select(*cols)
+    return J.outcome_table(spark.read.parquet(out_dir), J.OUTCOME_RECORDS, schema)
 
 
-def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/quarantine").select(
-        "file_name", "line_no", "line", "landed_at"
-    )
+def quarantined(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
+    """The non-JSON lines ingested so far."""
+    return J.outcome_table(spark.read.parquet(out_dir), J.OUTCOME_QUARANTINE, schema)

@@ -45,7 +45,7 @@ def test_ingest_resumes_after_restart_without_loss_or_repeats(spark):
     got = multiset(rows_of(ingest.ingested(spark, out, ORDER_SCHEMA)))
     want = multiset(rows_of(J.loadable(J.parse_lines(_all_lines(spark), ORDER_SCHEMA), ORDER_SCHEMA)))
     assert got == want
-    assert ingest.quarantined(spark, out).count() == 1
+    assert ingest.quarantined(spark, out, ORDER_SCHEMA).count() == 1
 
 
 def test_live_report_withdraws_orders_repeated_later(spark):
