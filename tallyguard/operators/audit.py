@@ -119,12 +119,14 @@ def quality_flags_wide(summary: DataFrame) -> DataFrame:
     return summary.select("id", *RULE_LABELS)
 
 
-def quality_report(summary: DataFrame) -> DataFrame:
+def quality_report(summary: DataFrame, labels: dict[str, str] | None = None) -> DataFrame:
     """Every order id that breaks a rule, with its sorted, distinct reasons.
 
-    Unsorted; ``sort_report`` gives the presentation order.
+    ``labels`` optionally renames rules in the reasons text (for example into
+    another language).  Unsorted; ``sort_report`` gives the presentation
+    order.
     """
-    return summary.where(any_flag()).select("id", reasons_text().alias("reasons"))
+    return summary.where(any_flag()).select("id", reasons_text(labels=labels).alias("reasons"))
 
 
 def sort_report(report: DataFrame) -> DataFrame:

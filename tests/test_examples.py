@@ -135,3 +135,14 @@ def test_empty_inputs(spark):
     o2, c2 = _frames(spark, [], [(1, 1, D("1.00"))])
     totals2 = T.client_totals(A.valid_orders(A.id_summary(o2, c2)), c2)
     assert tuple(S.total_statistics_exact(totals2).first()) == (None, None, None, None)
+
+
+def test_renamed_labels_are_sorted_by_their_own_text(spark):
+    o, c = _frames(spark, [(1, "a")], [(7, None, D("-1.00"))])
+    summary = A.id_summary(o, c)
+    default = A.quality_report(summary).first().reasons
+    renamed = A.quality_report(
+        summary, {"null_client": "a_missing_client", "non_positive_value": "z_not_positive"}
+    ).first().reasons
+    assert default == "non_positive_value; null_client"
+    assert renamed == "a_missing_client; z_not_positive"
