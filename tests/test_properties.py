@@ -68,3 +68,24 @@ def test_exact_percentiles_match_sorting(spark, vals, parts):
         else:
             pos = max(1, int((p * len(srt)).to_integral_value(rounding="ROUND_CEILING")))
             assert got[name] == srt[pos - 1]
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(orders=orders_st, clients=clients_st, parts=st.integers(1, 5))
+def test_laws_of_valid_orders_and_totals(spark, orders, clients, parts):
+    from tallyguard.operators import totals as T
+
+    o = spark.createDataFrame(orders, ORDER_SCHEMA)
+    c = spark.createDataFrame(clients, CLIENT_SCHEMA)
+    valid = A.valid_orders(A.id_summary(o, c))
+    valid_rows = sorted(tuple(r) for r in valid.collect())
+    # Accepting is idempotent: the accepted orders accept themselves.
+    again = A.valid_orders(A.id_summary(valid, c))
+    assert sorted(tuple(r) for r in again.collect()) == valid_rows
+    # Results do not depend on how the input is partitioned.
+    spread = A.valid_orders(A.id_summary(o.repartition(parts), c.repartition(parts)))
+    assert sorted(tuple(r) for r in spread.collect()) == valid_rows
+    # Per distinct client id, totals add up to the accepted money.
+    by_id = T.client_totals_by_id(valid, c).collect()
+    assert sum(r.total_value for r in by_id) == sum(r[2] for r in valid_rows)
+    assert sum(r.order_count for r in by_id) == len(valid_rows)
