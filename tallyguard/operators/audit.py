@@ -7,8 +7,12 @@ client, a repeated id) pile its rows into one task:
 
 1. ``pair_summary`` groups rows by (id, client_id).  The partial aggregate
    combines equal pairs inside each input task before the shuffle.
-2. The pairs meet the distinct client ids.  Pairs with a null client cannot
-   match and skip the join instead of landing together in one partition.
+2. The pairs meet the distinct client ids in one left join.  Pairs with a
+   null client carry a key spread by their order id and a flag that no
+   client key has, so they never match and do not land together in the one
+   partition a null key would hash to.  Adaptive execution broadcasts the
+   client keys when their measured size allows and splits a busy client's
+   partition when it is skewed.
 3. ``id_summary`` groups the pairs by id and derives every rule's flag from
    bounded aggregates (counts, min/max, boolean or).
 
