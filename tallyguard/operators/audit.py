@@ -52,6 +52,7 @@ def pair_summary(orders: DataFrame) -> DataFrame:
 
 
 NULL_KEY_SPREAD = 1024
+NULL_KEY_SEED = 20260101
 
 
 def _with_known_flag(pairs: DataFrame, clients: DataFrame) -> DataFrame:
@@ -161,10 +162,13 @@ def rejected_order_rows(orders: DataFrame, report: DataFrame) -> DataFrame:
     are).  One join on (id key, id is null): rows with a null id get a spread
     key, and the single null-id report row is repeated once per spread value
     (a fixed ``NULL_KEY_SPREAD`` rows), so null-id rows find their reasons
-    without crowding into one partition.
+    without crowding into one partition.  The spread is a seeded random
+    number rather than a hash of the row, so that even many identical rows
+    spread out; since every spread value finds the same reasons, where a row
+    lands never changes the result.
     """
     no_id = F.col("id").isNull()
-    spread = F.pmod(F.xxhash64("client_id", "value"), F.lit(NULL_KEY_SPREAD))
+    spread = F.floor(F.rand(NULL_KEY_SEED) * NULL_KEY_SPREAD).cast("bigint")
     rows = orders.withColumn("_key", F.coalesce(F.col("id"), spread)).withColumn("_no_id", no_id)
     spread_keys = F.when(
         no_id, F.sequence(F.lit(0), F.lit(NULL_KEY_SPREAD - 1)).cast("array<bigint>")
