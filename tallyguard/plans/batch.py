@@ -52,132 +52,162 @@ def rule_labels(spark: SparkSession) -> DataFrame:
 # Single rules -----------------------------------------------------------------
 
 def rule_null_id(spark, folder):
+    """Every order row without an order id (one finding per row)."""
     return Q.null_id(read_orders(spark, folder))
 
 
 def rule_null_client(spark, folder):
+    """Every order row without a client reference (one finding per row)."""
     return Q.null_client(read_orders(spark, folder))
 
 
 def rule_null_value(spark, folder):
+    """Every order row without a value (one finding per row)."""
     return Q.null_value(read_orders(spark, folder))
 
 
 def rule_non_positive_value(spark, folder):
+    """Every order row whose value is zero or negative; a missing value does not count."""
     return Q.non_positive_value(read_orders(spark, folder))
 
 
 def rule_conflicting_client(spark, folder):
+    """Order ids seen under two or more different clients, once each."""
     return Q.conflicting_client(read_orders(spark, folder))
 
 
 def rule_repeated_pair(spark, folder):
+    """One finding per (order id, client) pair that occurs in more than one row."""
     return Q.repeated_pair(read_orders(spark, folder))
 
 
 def rule_orphan_client(spark, folder):
+    """Order rows whose client reference matches no client record; a missing client is not an orphan."""
     return Q.orphan_client(*_inputs(spark, folder))
 
 
 def orphans_including_null(spark, folder):
+    """The early orphan check, in which a missing client reference also counts as an orphan."""
     return Q.orphans_including_null(*_inputs(spark, folder))
 
 
 def violations_long(spark, folder):
+    """All findings of the seven rules in one list, one row per finding, repeats kept."""
     return Q.violations_long(*_inputs(spark, folder))
 
 
 def rule_summary(spark, folder):
+    """How often each rule fires: findings, distinct ids and null-id findings per rule."""
     return A.rule_summary(Q.violations_long(*_inputs(spark, folder)), rule_labels(spark))
 
 
 # The audit ---------------------------------------------------------------------
 
 def quality_report(spark, folder):
+    """Report 1: every rejected order id with all its reasons in one text; written as a table."""
     report = A.quality_report(A.id_summary(*_inputs(spark, folder)))
     return A.sort_report(_published(report, spark, "quality_report"))
 
 
 def quality_flags_wide(spark, folder):
+    """One row per order id with a true/false column per rule, for filtering and dashboards."""
     return A.quality_flags_wide(A.id_summary(*_inputs(spark, folder)))
 
 
 def id_disposition(spark, folder):
+    """For every order id, whether it was accepted or rejected and how many rows it has."""
     return A.id_disposition(A.id_summary(*_inputs(spark, folder)))
 
 
 def valid_orders(spark, folder):
+    """The orders that pass every rule and may be used for money totals."""
     return _valid(*_inputs(spark, folder))
 
 
 def rejected_order_rows(spark, folder):
+    """Quarantine view: every order row that was not accepted, with the reasons of its id."""
     orders, clients = _inputs(spark, folder)
     return A.rejected_order_rows(orders, A.quality_report(A.id_summary(orders, clients)))
 
 
 def filter_complete_positive(spark, folder):
+    """Order rows with id, client and value present and a positive value."""
     return U.filter_complete_positive(read_orders(spark, folder))
 
 
 def keep_singleton_ids(spark, folder):
+    """Order rows whose id occurs exactly once in the whole table."""
     return U.keep_singleton_ids(read_orders(spark, folder))
 
 
 def keep_known_clients(spark, folder):
+    """Order rows whose client reference matches a client record."""
     return R.keep_known_clients(*_inputs(spark, folder))
 
 
 def duplicate_id_counts(spark, folder):
+    """Every order id that occurs in more than one row, with how often."""
     return U.duplicate_id_counts(read_orders(spark, folder))
 
 
 def dedup_keep_one(spark, folder):
+    """One row per order id: the highest value, then the lowest client."""
     return U.dedup_keep_one(read_orders(spark, folder))
 
 
 def orphan_client_ids(spark, folder):
+    """Unknown client references with the rows, order ids and money that hang on each."""
     return R.orphan_client_ids(*_inputs(spark, folder))
 
 
 def client_key_report(spark, folder):
+    """Client ids that are missing or listed more than once, which hide or inflate money."""
     return R.client_key_report(read_clients(spark, folder))
 
 
 def orders_with_client_name(spark, folder):
+    """Each order row with the name of every client record of its client."""
     return R.orders_with_client_name(*_inputs(spark, folder))
 
 
 # Totals --------------------------------------------------------------------------
 
 def totals_by_client_id(spark, folder):
+    """Accepted-order count and exact total of each client id that has accepted orders."""
     return T.totals_by_client_id(_valid(*_inputs(spark, folder)))
 
 
 def client_totals(spark, folder):
+    """Report 2: per client record, accepted-order count and exact total; written as a table."""
     totals = _totals(*_inputs(spark, folder))
     return T.sort_totals(_published(totals, spark, "client_totals"))
 
 
 def client_totals_by_id(spark, folder):
+    """Per distinct client id, idle ones included: accepted-order count, total and number of records."""
     orders, clients = _inputs(spark, folder)
     return T.client_totals_by_id(_valid(orders, clients), clients)
 
 
 def idle_clients(spark, folder):
+    """Client records without any accepted order."""
     orders, clients = _inputs(spark, folder)
     return T.idle_clients(_valid(orders, clients), clients)
 
 
 def total_overflow_clients(spark, folder):
+    """Clients whose accepted total reaches one billion, too large for an 11-digit money type."""
     return T.total_overflow_clients(_valid(*_inputs(spark, folder)))
 
 
 def client_rejection_counts(spark, folder):
+    """Per client reference: order rows, accepted rows, rejected rows and whether the client is known."""
     orders, clients = _inputs(spark, folder)
     return T.client_rejection_counts(orders, _valid(orders, clients), clients)
 
 
 def active_client_totals(spark, folder):
+    """The early totals: deduplicated, otherwise unchecked orders per (client id, name) that has any."""
     orders, clients = _inputs(spark, folder)
     return T.active_client_totals(U.dedup_keep_one(orders), clients)
 
@@ -185,15 +215,18 @@ def active_client_totals(spark, folder):
 # Statistics and segments ---------------------------------------------------------
 
 def total_statistics(spark, folder):
+    """Report 3 with sketch-based percentiles: mean, median, P10 and P90 of the totals; written as a table."""
     stats = D.total_statistics_approx(_totals(*_inputs(spark, folder)))
     return _published(stats, spark, "total_statistics")
 
 
 def total_statistics_exact(spark, folder):
+    """Report 3 with exact percentiles: mean, median, P10 and P90 of the client totals."""
     return D.total_statistics_exact(_totals(*_inputs(spark, folder)))
 
 
 def statistics_long(spark, folder):
+    """The four statistics as (metric, value) rows for dashboards."""
     return D.statistics_long(D.total_statistics_exact(_totals(*_inputs(spark, folder))))
 
 
@@ -204,33 +237,40 @@ def _totals_and_stats(spark, folder):
 
 
 def clients_above_mean(spark, folder):
+    """Report 4: client records whose total is above the mean; written as a table."""
     segment = D.above_mean(*_totals_and_stats(spark, folder))
     return D.sort_segment(_published(segment, spark, "clients_above_mean"))
 
 
 def clients_in_percentile_band(spark, folder):
+    """Report 5: client records whose total lies between P10 and P90; written as a table."""
     segment = D.in_band(*_totals_and_stats(spark, folder))
     return D.sort_segment(_published(segment, spark, "clients_in_percentile_band"))
 
 
 def clients_above_raw_mean(spark, folder):
+    """The early report 4, compared with the unrounded mean."""
     return D.above_raw_mean(_totals(*_inputs(spark, folder))).orderBy("total_value")
 
 
 def approx_percentile_band(spark, folder):
+    """Report 5 with sketch-based P10 and P90 as the band's ends."""
     totals = _totals(*_inputs(spark, folder))
     return D.in_band(totals, D.total_statistics_approx(totals))
 
 
 def segment_membership(spark, folder):
+    """Every client record with its above-mean and in-band flags."""
     return D.segment_membership(*_totals_and_stats(spark, folder))
 
 
 def top_clients(spark, folder):
+    """The twenty client records with the highest totals, with their position."""
     return D.top_n(_totals(*_inputs(spark, folder)), 20)
 
 
 def lowest_in_segment(spark, folder):
+    """The ten lowest totals of each segment, to inspect the segments' lower edge."""
     totals, stats = _totals_and_stats(spark, folder)
     return D.lowest_n(D.above_mean(totals, stats), "above_mean", 10).unionByName(
         D.lowest_n(D.in_band(totals, stats), "in_band", 10)
@@ -246,10 +286,12 @@ def report_sink_roundtrip(spark, folder):
 # Publishing jobs -------------------------------------------------------------------
 
 def five_reports(spark, folder):
+    """The whole batch job: compute and write the five reports once; returns rows written per report."""
     return jobs.five_reports(*_inputs(spark, folder), new_run_dir(spark, "five_reports"))
 
 
 def valid_orders_with_quarantine(spark, folder):
+    """Write accepted orders and rejected rows as two tables; returns rows and money per table."""
     return jobs.valid_orders_with_quarantine(
         *_inputs(spark, folder), new_run_dir(spark, "valid_orders_with_quarantine")
     )

@@ -43,26 +43,32 @@ def _inputs(spark, folder):
 
 
 def json_scan_orders(spark, folder):
+    """Delivered order lines read as typed orders with the declared schema."""
     return delivered_orders(spark, folder)
 
 
 def json_scan_clients(spark, folder):
+    """Delivered client lines read as typed clients with the declared schema."""
     return delivered_clients(spark, folder)
 
 
 def order_json_rejects(spark, folder):
+    """Order lines that did not read cleanly (not JSON, or a field that could not be read), for the sender."""
     return J.problems(J.parse_lines(order_lines(spark, folder), ORDER_SCHEMA))
 
 
 def client_json_rejects(spark, folder):
+    """Client lines that did not read cleanly."""
     return J.problems(J.parse_lines(client_lines(spark, folder), CLIENT_SCHEMA))
 
 
 def file_load_summary(spark, folder):
+    """Per delivered order file: arrival, line counts and how the lines read, to watch the inbox."""
     return J.file_summary(J.parse_lines(order_lines(spark, folder), ORDER_SCHEMA))
 
 
 def order_json_ingest(spark, folder):
+    """Load the order files as typed records with their source line; quarantine non-JSON lines."""
     typed, _ = jobs.ingest_lines(
         order_lines(spark, folder), ORDER_SCHEMA, new_run_dir(spark, "order_json_ingest")
     )
@@ -70,6 +76,7 @@ def order_json_ingest(spark, folder):
 
 
 def client_json_ingest(spark, folder):
+    """Load the client files as typed records with their source line; quarantine non-JSON lines."""
     typed, _ = jobs.ingest_lines(
         client_lines(spark, folder), CLIENT_SCHEMA, new_run_dir(spark, "client_json_ingest")
     )
@@ -77,16 +84,19 @@ def client_json_ingest(spark, folder):
 
 
 def quality_report_from_json(spark, folder):
+    """Report 1 from the raw files; written as a table."""
     report = A.quality_report(A.id_summary(*_inputs(spark, folder)))
     out = new_run_dir(spark, "quality_report_from_json")
     return A.sort_report(write_and_reload(report, out))
 
 
 def valid_orders_from_json(spark, folder):
+    """The accepted orders of the raw files."""
     return A.valid_orders(A.id_summary(*_inputs(spark, folder)))
 
 
 def client_totals_from_json(spark, folder):
+    """Report 2 from the raw files; writes the accepted orders and the totals as tables."""
     orders, clients = _inputs(spark, folder)
     out = new_run_dir(spark, "client_totals_from_json")
     valid = write_and_reload(A.valid_orders(A.id_summary(orders, clients)), f"{out}/valid_orders")
@@ -95,10 +105,12 @@ def client_totals_from_json(spark, folder):
 
 
 def statistics_from_json(spark, folder):
+    """Report 3 (exact) from the raw files."""
     orders, clients = _inputs(spark, folder)
     return D.total_statistics_exact(T.client_totals(A.valid_orders(A.id_summary(orders, clients)), clients))
 
 
 def five_reports_from_json(spark, folder):
+    """The whole job from the raw files: write the five reports; returns rows written per report."""
     orders, clients = _inputs(spark, folder)
     return jobs.five_reports(orders, clients, new_run_dir(spark, "five_reports_from_json"))
