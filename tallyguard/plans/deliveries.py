@@ -114,3 +114,8 @@ def five_reports_from_json(spark, folder):
     """The whole job from the raw files: write the five reports; returns rows written per report."""
     orders, clients = _inputs(spark, folder)
     return jobs.five_reports(orders, clients, new_run_dir(spark, "five_reports_from_json"))
+
+
+def delivery_timeliness(spark, folder):
+    """Per delivered order file: business day, arrival, days late and re-sent flag."""
+    return J.delivery_timeliness(order_lines(spark, folder))

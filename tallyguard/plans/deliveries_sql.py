@@ -176,3 +176,16 @@ SELECT c.id AS client_id,
 FROM client_book c LEFT JOIN by_client b ON c.id = b.client_id
 WHERE c.id IS NOT NULL
 GROUP BY c.id, b.n, b.s"""
+
+DELIVERY_TIMELINESS = """
+SELECT file_name,
+       CAST(NULLIF(regexp_extract(file_name, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '') AS DATE)
+         AS business_day,
+       CAST(max(landed_at) AS TIMESTAMP) AS landed_at,
+       CAST(date_diff('day',
+                      CAST(NULLIF(regexp_extract(file_name, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '')
+                           AS DATE),
+                      CAST(CAST(max(landed_at) AS TIMESTAMP) AS DATE)) AS INTEGER) AS days_late,
+       contains(file_name, '-resent') AS resent,
+       CAST(count(*) AS BIGINT) AS lines
+FROM order_json GROUP BY file_name"""

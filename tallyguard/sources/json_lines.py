@@ -219,3 +219,28 @@ def outcome_table(outcome_rows: DataFrame, kind: str, schema: T.StructType) -> D
     if kind == OUTCOME_RECORDS:
         return chosen.select("file_name", "line_no", *[f.name for f in schema.fields])
     return chosen.select("file_name", "line_no", "line", "landed_at")
+
+
+def delivery_timeliness(lines: DataFrame) -> DataFrame:
+    """Per delivered file: its business day, arrival, lateness and whether it is a re-send.
+
+    The business day is the first ``YYYY-MM-DD`` in the file's path; a file
+    whose name carries ``-resent`` is a second delivery of the same content.
+    ``days_late`` counts calendar days from the business day to the arrival
+    date in UTC (null when the path holds no date).
+    """
+    day = F.to_date(F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    # Arrival dates are taken in UTC, whatever the session time zone.
+    session_zone = lines.sparkSession.conf.get("spark.sql.session.timeZone")
+    arrival_day = F.to_date(F.to_utc_timestamp("landed_at", session_zone))
+    per_file = lines.groupBy("file_name").agg(
+        F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("lines")
+    )
+    return per_file.select(
+        "file_name",
+        day.alias("business_day"),
+        "landed_at",
+        F.datediff(arrival_day, day).alias("days_late"),
+        F.col("file_name").contains("-resent").alias("resent"),
+        "lines",
+    )
