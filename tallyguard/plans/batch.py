@@ -125,9 +125,15 @@ def valid_orders(spark, folder):
 
 
 def rejected_order_rows(spark, folder):
-    """Quarantine view: every order row that was not accepted, with the reasons of its id."""
-    orders, clients = _inputs(spark, folder)
-    return A.rejected_order_rows(orders, A.quality_report(A.id_summary(orders, clients)))
+    """Quarantine: every order row that was not accepted, with the reasons of its id.
+
+    Writes the accepted orders and the rejected rows as two tables and
+    returns the rejected rows as written.
+    """
+    _, rejected = jobs.split_accepted_and_rejected(
+        *_inputs(spark, folder), new_run_dir(spark, "rejected_order_rows")
+    )
+    return rejected
 
 
 def filter_complete_positive(spark, folder):

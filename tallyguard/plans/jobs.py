@@ -70,22 +70,31 @@ def five_reports(orders: DataFrame, clients: DataFrame, out_dir: str) -> DataFra
     return _row_counts(written, "report")
 
 
-def valid_orders_with_quarantine(orders: DataFrame, clients: DataFrame, out_dir: str) -> DataFrame:
-    """Write accepted orders and rejected rows (with reasons); return (target, row_count, value_sum)."""
+def split_accepted_and_rejected(
+    orders: DataFrame, clients: DataFrame, out_dir: str
+) -> tuple[DataFrame, DataFrame]:
+    """Write the accepted orders and the rejected rows (with their reasons) as two tables.
+
+    The per-id audit is computed once, stored, and feeds both writes.
+    Returns both tables as written.
+    """
     summary = write_and_reload(A.id_summary(orders, clients), f"{out_dir}/_id_summary")
-    targets = {
-        "valid_orders": A.valid_orders(summary),
-        "rejected_order_rows": A.rejected_order_rows(orders, A.quality_report(summary)),
-    }
-    spark = orders.sparkSession
-    parts = []
-    for name, df in targets.items():
-        write_table(df, f"{out_dir}/{name}")
-        parts.append(
-            spark.read.parquet(f"{out_dir}/{name}").agg(
-                F.count(F.lit(1)).alias("row_count"), F.sum("value").alias("value_sum")
-            ).select(F.lit(name).alias("target"), "row_count", "value_sum")
+    valid = write_and_reload(A.valid_orders(summary), f"{out_dir}/valid_orders")
+    rejected = write_and_reload(
+        A.rejected_order_rows(orders, A.quality_report(summary)), f"{out_dir}/rejected_order_rows"
+    )
+    return valid, rejected
+
+
+def valid_orders_with_quarantine(orders: DataFrame, clients: DataFrame, out_dir: str) -> DataFrame:
+    """Write accepted orders and rejected rows; return (target, row_count, value_sum) per table."""
+    valid, rejected = split_accepted_and_rejected(orders, clients, out_dir)
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("row_count"), F.sum("value").alias("value_sum")).select(
+            F.lit(name).alias("target"), "row_count", "value_sum"
         )
+        for name, df in (("valid_orders", valid), ("rejected_order_rows", rejected))
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -17,7 +17,7 @@ keeping each record tied to its source line:
 Alongside the typed parse, every line is parsed once more with all fields as
 text.  A field that is present and not JSON null in the text parse but null in
 the typed parse did not read cleanly; this is how bad fields are reported.
-Everything runs as column expressions inside the scan's tasks.
+Everything runs as column expressions inside the executors' tasks.
 """
 
 from __future__ import annotations
@@ -49,7 +49,9 @@ def spread_for_parsing(lines: DataFrame) -> DataFrame:
     wanted = spark.sparkContext.defaultParallelism
     if lines.isStreaming or lines.rdd.getNumPartitions() >= wanted:
         return lines
-    return lines.repartition(wanted)
+    # Hashing the line's position spreads every file's lines and, unlike a
+    # round-robin split, is repeatable without sorting the input first.
+    return lines.repartition(wanted, "file_name", "line_no")
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
