@@ -50,3 +50,17 @@ def test_percentiles_read_one_range_shuffle(spark, data_root):
     plan = _plan(result).split("== Initial Plan ==")[0]
     assert plan.count("ReusedExchange") >= 1
     assert plan.count("Exchange rangepartitioning") == 2  # the shuffle and its reuse
+
+
+def test_line_parsing_is_not_pushed_into_the_scan(spark, data_root):
+    # Filters on parse results must stay above the parse, or every line would
+    # be parsed twice (once in the scan's filter, once after it).
+    from tallyguard.schemas import ORDER_SCHEMA
+    from tallyguard.sources import json_lines as J
+    from tallyguard.sources.tables import read_lines
+
+    lines = read_lines(spark, f"{data_root}/sf0.001", "order_json")
+    parsed = J.parse_lines(lines, ORDER_SCHEMA)
+    for df in (J.records(parsed, ORDER_SCHEMA), J.problems(parsed)):
+        scan_lines = [line for line in _plan(df).splitlines() if "FileScan" in line]
+        assert scan_lines and not any("from_json" in line for line in scan_lines)
