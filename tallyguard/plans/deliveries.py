@@ -119,3 +119,21 @@ def five_reports_from_json(spark, folder):
 def delivery_timeliness(spark, folder):
     """Per delivered order file: business day, arrival, days late and re-sent flag."""
     return J.delivery_timeliness(order_lines(spark, folder))
+
+
+def daily_delivery_quality(spark, folder):
+    """Per business day of the order files: files, lines, records, accepted and rejected
+    records, and accepted money, to see which days' deliveries were dirty.
+
+    A record is accepted when it is a row of the accepted orders of all files
+    together (an accepted id has exactly one record, so it counts once).
+    """
+    lines = order_lines(spark, folder)
+    # The records feed both the audit and the per-day counts: store them once.
+    sourced = write_and_reload(
+        J.records(J.parse_lines(lines, ORDER_SCHEMA), ORDER_SCHEMA, keep_source=True),
+        new_run_dir(spark, "daily_delivery_quality"),
+    )
+    orders = sourced.select("id", "client_id", "value")
+    valid = A.valid_orders(A.id_summary(orders, delivered_clients(spark, folder)))
+    return J.daily_quality(lines, sourced, valid)

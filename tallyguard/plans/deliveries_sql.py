@@ -189,3 +189,27 @@ SELECT file_name,
        contains(file_name, '-resent') AS resent,
        CAST(count(*) AS BIGINT) AS lines
 FROM order_json GROUP BY file_name"""
+
+DAILY_DELIVERY_QUALITY = f"""
+WITH {_BOOKS}, {VALID_CTE},
+days AS (
+  SELECT CAST(NULLIF(regexp_extract(file_name, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1), '') AS DATE)
+           AS business_day,
+         count(DISTINCT file_name) AS files, count(*) AS lines
+  FROM order_json GROUP BY 1),
+recs AS (
+  SELECT CAST(NULLIF(regexp_extract(r.file_name, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1), '') AS DATE)
+           AS business_day,
+         count(*) AS records,
+         count(v.id) AS accepted_records,
+         sum(v.value) AS accepted_value
+  FROM order_records r LEFT JOIN valid v ON r.id = v.id
+  GROUP BY 1)
+SELECT d.business_day,
+       CAST(d.files AS BIGINT) AS files,
+       CAST(d.lines AS BIGINT) AS lines,
+       CAST(coalesce(r.records, 0) AS BIGINT) AS records,
+       CAST(coalesce(r.accepted_records, 0) AS BIGINT) AS accepted_records,
+       CAST(coalesce(r.records, 0) - coalesce(r.accepted_records, 0) AS BIGINT) AS rejected_records,
+       CAST(coalesce(r.accepted_value, 0) AS DECIMAL(20,2)) AS accepted_value
+FROM days d LEFT JOIN recs r ON d.business_day IS NOT DISTINCT FROM r.business_day"""

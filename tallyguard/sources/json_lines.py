@@ -231,7 +231,7 @@ def delivery_timeliness(lines: DataFrame) -> DataFrame:
     ``days_late`` counts calendar days from the business day to the arrival
     date in UTC (null when the path holds no date).
     """
-    day = F.to_date(F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    day = _business_day()
     # Arrival dates are taken in UTC, whatever the session time zone.
     session_zone = lines.sparkSession.conf.get("spark.sql.session.timeZone")
     arrival_day = F.to_date(F.to_utc_timestamp("landed_at", session_zone))
@@ -246,3 +246,50 @@ def delivery_timeliness(lines: DataFrame) -> DataFrame:
         F.col("file_name").contains("-resent").alias("resent"),
         "lines",
     )
+
+
+def _business_day(col: str = "file_name") -> Column:
+    return F.to_date(F.regexp_extract(col, r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+
+
+def daily_quality(lines: DataFrame, sourced: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Per business day: files, lines, records, accepted and rejected records, accepted money.
+
+    ``sourced`` holds the records with their file_name; ``accepted`` the
+    accepted orders (unique ids).  Records meet the accepted ids in one left
+    join on (id, id is null); records without an id carry a spread key and a
+    flag no accepted id has, so they never match and do not gather in one
+    partition.
+    """
+    per_day_lines = lines.groupBy(_business_day().alias("business_day")).agg(
+        F.count_distinct("file_name").alias("files"), F.count(F.lit(1)).alias("lines")
+    )
+    ok = accepted.select(
+        F.col("id").alias("_key"), F.lit(False).alias("_no_id"), F.lit(True).alias("_accepted")
+    )
+    spread = F.floor(F.rand(20260101) * 1024).cast("bigint")
+    tagged = (
+        sourced.withColumn("_key", F.coalesce(F.col("id"), spread))
+        .withColumn("_no_id", F.col("id").isNull())
+        .join(ok, ["_key", "_no_id"], "left")
+    )
+    per_day_records = tagged.groupBy(_business_day().alias("business_day")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("_accepted")).alias("accepted_records"),
+        F.sum(F.when(F.col("_accepted"), F.col("value"))).alias("accepted_value"),
+    )
+    # A path without a date has a null business day; match it null-safely.
+    day_records = per_day_records.withColumnRenamed("business_day", "_day")
+    joined = per_day_lines.join(
+        day_records, per_day_lines["business_day"].eqNullSafe(day_records["_day"]), "left"
+    )
+    return joined.select(
+        "business_day",
+        "files",
+        "lines",
+        F.coalesce("records", F.lit(0).cast("bigint")).alias("records"),
+        F.coalesce("accepted_records", F.lit(0).cast("bigint")).alias("accepted_records"),
+        (F.coalesce("records", F.lit(0).cast("bigint"))
+         - F.coalesce("accepted_records", F.lit(0).cast("bigint"))).alias("rejected_records"),
+        F.coalesce("accepted_value", F.lit(0).cast("decimal(20,2)")).alias("accepted_value"),
+    )
