@@ -6,7 +6,6 @@ The delivered lines below are made up for the test.
 import tempfile
 from decimal import Decimal as D
 
-from pyspark.sql import functions as F
 
 from tallyguard.operators import audit as A
 from tallyguard.schemas import CLIENT_SCHEMA, LINE_SCHEMA, ORDER_SCHEMA
