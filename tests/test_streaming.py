@@ -69,3 +69,23 @@ def test_live_report_withdraws_orders_repeated_later(spark):
              for r in live_reports.published(spark, out, "client_totals_by_id").collect()}
     # "7,5" drops its comma and reads as 75.00, as the declared-schema reader does.
     assert keyed == {10: (1, D("1.00")), 11: (1, D("75.00"))}
+
+
+def test_keyed_totals_versions_order_numerically(spark):
+    out = tempfile.mkdtemp(prefix="versions-test-")
+    schema = "client_id bigint, order_count bigint, total_value decimal(20,2), records bigint"
+    for version, count in ((2, 1), (10, 5), (9, 3)):
+        spark.createDataFrame([(1, count, D("1.00"), 1)], schema).write.parquet(
+            f"{out}/{live_reports.KEYED_TOTALS}/v={version}"
+        )
+    assert live_reports.keyed_totals(spark, out).first().order_count == 5
+    assert live_reports.keyed_totals(spark, out, before=10).first().order_count == 3
+    assert live_reports.keyed_totals(spark, out, before=2) is None
+
+
+def test_merge_keyed_replaces_changed_and_adds_new(spark):
+    schema = "client_id bigint, order_count bigint"
+    current = spark.createDataFrame([(1, 1), (2, 2)], schema)
+    fresh = spark.createDataFrame([(1, 1), (2, 3), (3, 1)], schema)
+    merged = sorted(tuple(r) for r in live_reports.merge_keyed(current, fresh, "client_id").collect())
+    assert merged == [(1, 1), (2, 3), (3, 1)]
