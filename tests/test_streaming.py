@@ -45,6 +45,11 @@ def test_ingest_resumes_after_restart_without_loss_or_repeats(spark):
     want = multiset(rows_of(J.loadable(J.parse_lines(_all_lines(spark), ORDER_SCHEMA), ORDER_SCHEMA)))
     assert got == want
     assert ingest.quarantined(spark, out, ORDER_SCHEMA).count() == 1
+    summaries = multiset(rows_of(ingest.file_summaries(spark, out).select(
+        "file_name", "lines", "empty_lines", "records", "not_json_lines", "bad_field_lines")))
+    expected = multiset(rows_of(J.file_summary(J.parse_lines(_all_lines(spark), ORDER_SCHEMA)).select(
+        "file_name", "lines", "empty_lines", "records", "not_json_lines", "bad_field_lines")))
+    assert summaries == expected
 
 
 def test_live_report_withdraws_orders_repeated_later(spark):
