@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyguard.functions.reasons import reasons_text
+from tallyguard.functions.reasons import REASON_SEPARATOR, reasons_text
 from tallyguard.operators.references import known_client_ids
 from tallyguard.schemas import (
     CONFLICTING_CLIENT,
@@ -264,3 +264,24 @@ def rule_summary_counts(counts: DataFrame, labels: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
           for c in ("findings", "distinct_ids", "null_id_findings")],
     )
+
+
+def rejected_money_by_reason(rejected: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per rule: the rejected order rows and money held back by it.
+
+    ``rejected`` is ``rejected_order_rows``; a row counts once under each
+    reason of its id, so a row with two reasons counts under both.
+    ``labels`` lists every rule (one ``reason`` row each) so that
+    rules that never fire show zeros.  Money is the exact sum of the non-null
+    values, negative ones included.
+    """
+    per_reason = (
+        rejected.select(F.explode(F.split("reasons", REASON_SEPARATOR)).alias("reason"), "value")
+        .groupBy("reason")
+        .agg(F.count(F.lit(1)).alias("order_rows"), F.sum("value").alias("value_sum"))
+    )
+    return labels.join(per_reason, "reason", "left").select(
+        "reason",
+        F.coalesce("order_rows", F.lit(0).cast("bigint")).alias("order_rows"),
+        F.coalesce("value_sum", F.lit(0).cast("decimal(20,2)")).alias("value_sum"),
+    )

@@ -136,6 +136,13 @@ def rejected_order_rows(spark, folder):
     return rejected
 
 
+def rejected_money_by_reason(spark, folder):
+    """Per rule, the rejected order rows and money it holds back, all seven rules listed."""
+    orders, clients = _inputs(spark, folder)
+    rejected = A.rejected_order_rows(orders, A.quality_report(A.id_summary(orders, clients)))
+    return A.rejected_money_by_reason(rejected, rule_labels(spark))
+
+
 def filter_complete_positive(spark, folder):
     """Order rows with id, client and value present and a positive value."""
     return U.filter_complete_positive(read_orders(spark, folder))

@@ -285,3 +285,17 @@ UNION ALL
 SELECT 'rejected_order_rows', CAST(count(*) AS BIGINT), CAST(sum(o.value) AS DECIMAL(20,2))
 FROM order_book o
 WHERE o.id IS NULL OR o.id NOT IN (SELECT id FROM valid)"""
+
+REJECTED_MONEY_BY_REASON = f"""
+WITH {RULES_CTE}, {REPORT_CTE},
+rejected AS (
+  SELECT o.value, r.reasons FROM order_book o JOIN report r ON o.id IS NOT DISTINCT FROM r.id),
+per_reason AS (
+  SELECT unnest(string_split(reasons, '; ')) AS reason, value FROM rejected),
+labels(reason) AS (VALUES ('null_id'), ('null_client'), ('null_value'), ('non_positive_value'),
+                          ('conflicting_client'), ('repeated_pair'), ('orphan_client'))
+SELECT l.reason,
+       CAST(count(p.reason) AS BIGINT) AS order_rows,
+       CAST(coalesce(sum(p.value), 0) AS DECIMAL(20,2)) AS value_sum
+FROM labels l LEFT JOIN per_reason p ON p.reason = l.reason
+GROUP BY l.reason"""
