@@ -65,3 +65,29 @@ def client_key_report(clients: DataFrame) -> DataFrame:
         "records",
         "distinct_names",
     )
+
+
+def client_name_variants(clients: DataFrame) -> DataFrame:
+    """For each non-null client id listed more than once: how its names vary.
+
+    Columns: client_id; records; distinct_names (non-null names exactly as
+    stored); distinct_normalized_names (after trimming spaces and lower-
+    casing); null_names; cosmetic_only, true when the names differ but only
+    by case or surrounding spaces.  Counts rather than name lists, so an id
+    listed millions of times costs no more than any other.
+    """
+    name = F.col("name")
+    groups = (
+        clients.where(F.col("id").isNotNull())
+        .groupBy(F.col("id").alias("client_id"))
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_distinct(name).alias("distinct_names"),
+            F.count_distinct(F.lower(F.trim(name))).alias("distinct_normalized_names"),
+            F.count_if(name.isNull()).alias("null_names"),
+        )
+    )
+    return groups.where(F.col("records") > 1).withColumn(
+        "cosmetic_only",
+        (F.col("distinct_names") > 1) & (F.col("distinct_normalized_names") == 1),
+    )

@@ -178,6 +178,11 @@ def client_key_report(spark, folder):
     return R.client_key_report(read_clients(spark, folder))
 
 
+def client_name_variants(spark, folder):
+    """How the names of each repeated client id vary, to clean the client records."""
+    return R.client_name_variants(read_clients(spark, folder))
+
+
 def orders_with_client_name(spark, folder):
     """Each order row with the name of every client record of its client."""
     return R.orders_with_client_name(*_inputs(spark, folder))

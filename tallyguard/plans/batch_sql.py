@@ -299,3 +299,13 @@ SELECT l.reason,
        CAST(coalesce(sum(p.value), 0) AS DECIMAL(20,2)) AS value_sum
 FROM labels l LEFT JOIN per_reason p ON p.reason = l.reason
 GROUP BY l.reason"""
+
+CLIENT_NAME_VARIANTS = """
+SELECT id AS client_id,
+       CAST(count(*) AS BIGINT) AS records,
+       CAST(count(DISTINCT name) AS BIGINT) AS distinct_names,
+       CAST(count(DISTINCT lower(trim(name, ' '))) AS BIGINT) AS distinct_normalized_names,
+       CAST(count(*) FILTER (WHERE name IS NULL) AS BIGINT) AS null_names,
+       count(DISTINCT name) > 1 AND count(DISTINCT lower(trim(name, ' '))) = 1 AS cosmetic_only
+FROM client_book WHERE id IS NOT NULL
+GROUP BY id HAVING count(*) > 1"""
