@@ -179,11 +179,11 @@ GROUP BY c.id, b.n, b.s"""
 
 DELIVERY_TIMELINESS = """
 SELECT file_name,
-       CAST(NULLIF(regexp_extract(file_name, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '') AS DATE)
+       TRY_CAST(NULLIF(regexp_extract(file_name, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '') AS DATE)
          AS business_day,
        CAST(max(landed_at) AS TIMESTAMP) AS landed_at,
        CAST(date_diff('day',
-                      CAST(NULLIF(regexp_extract(file_name, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '')
+                      TRY_CAST(NULLIF(regexp_extract(file_name, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '')
                            AS DATE),
                       CAST(CAST(max(landed_at) AS TIMESTAMP) AS DATE)) AS INTEGER) AS days_late,
        contains(file_name, '-resent') AS resent,
@@ -193,12 +193,12 @@ FROM order_json GROUP BY file_name"""
 DAILY_DELIVERY_QUALITY = f"""
 WITH {_BOOKS}, {VALID_CTE},
 days AS (
-  SELECT CAST(NULLIF(regexp_extract(file_name, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1), '') AS DATE)
+  SELECT TRY_CAST(NULLIF(regexp_extract(file_name, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1), '') AS DATE)
            AS business_day,
          count(DISTINCT file_name) AS files, count(*) AS lines
   FROM order_json GROUP BY 1),
 recs AS (
-  SELECT CAST(NULLIF(regexp_extract(r.file_name, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1), '') AS DATE)
+  SELECT TRY_CAST(NULLIF(regexp_extract(r.file_name, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1), '') AS DATE)
            AS business_day,
          count(*) AS records,
          count(v.id) AS accepted_records,

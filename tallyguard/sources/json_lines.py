@@ -249,7 +249,9 @@ def delivery_timeliness(lines: DataFrame) -> DataFrame:
 
 
 def _business_day(col: str = "file_name") -> Column:
-    return F.to_date(F.regexp_extract(col, r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    # A path without a valid date gives a null day rather than a failed job.
+    text = F.regexp_extract(col, r"(\d{4}-\d{2}-\d{2})", 1)
+    return F.try_to_date(F.nullif(text, F.lit("")), "yyyy-MM-dd")
 
 
 def daily_quality(lines: DataFrame, sourced: DataFrame, accepted: DataFrame) -> DataFrame:

@@ -67,3 +67,19 @@ def test_ingest_law_and_file_summary(spark):
     summary = J.file_summary(parsed).first()
     assert (summary.lines, summary.empty_lines, summary.records) == (len(texts), 2, scanned)
     assert (summary.not_json_lines, summary.bad_field_lines) == (3, 3)
+
+
+def test_paths_without_a_valid_date_give_a_null_business_day(spark):
+    from tallyguard.sources.json_lines import delivery_timeliness
+
+    lines = spark.createDataFrame(
+        [("inbox/2026-01-05/a.jsonl", 1, "{}", None), ("inbox/undated/b.jsonl", 1, "{}", None),
+         ("inbox/2026-13-45/c-resent.jsonl", 1, "{}", None)],
+        "file_name string, line_no bigint, line string, landed_at timestamp",
+    )
+    got = {r.file_name: (str(r.business_day), r.resent) for r in delivery_timeliness(lines).collect()}
+    assert got == {
+        "inbox/2026-01-05/a.jsonl": ("2026-01-05", False),
+        "inbox/undated/b.jsonl": ("None", False),
+        "inbox/2026-13-45/c-resent.jsonl": ("None", True),
+    }
