@@ -146,3 +146,29 @@ def test_renamed_labels_are_sorted_by_their_own_text(spark):
     ).first().reasons
     assert default == "non_positive_value; null_client"
     assert renamed == "a_missing_client; z_not_positive"
+
+
+def test_five_report_job_accepts_empty_inputs(spark):
+    import tempfile
+
+    from tallyguard.plans import jobs
+
+    clients = [(1, "a"), (2, "b"), (None, "c")]
+    o, c = _frames(spark, clients, [])
+    counts = dict(tuple(r) for r in jobs.five_reports(o, c, tempfile.mkdtemp(prefix="five-")).collect())
+    assert counts == {
+        "quality_report": 0,
+        "client_totals": 3,
+        "total_statistics_exact": 1,
+        "clients_above_mean": 0,
+        "clients_in_percentile_band": 3,
+    }
+    o2, c2 = _frames(spark, [], [(1, 1, D("1.00")), (None, 1, None)])
+    counts2 = dict(tuple(r) for r in jobs.five_reports(o2, c2, tempfile.mkdtemp(prefix="five-")).collect())
+    assert counts2 == {
+        "quality_report": 2,
+        "client_totals": 0,
+        "total_statistics_exact": 1,
+        "clients_above_mean": 0,
+        "clients_in_percentile_band": 0,
+    }
