@@ -64,3 +64,30 @@ def test_line_parsing_is_not_pushed_into_the_scan(spark, data_root):
     for df in (J.records(parsed, ORDER_SCHEMA), J.problems(parsed)):
         scan_lines = [line for line in _plan(df).splitlines() if "FileScan" in line]
         assert scan_lines and not any("from_json" in line for line in scan_lines)
+
+
+def test_audit_gives_the_same_answer_without_broadcasts(spark, data_root):
+    # On a large cluster the client keys are shuffled, not broadcast; the
+    # spread keys of pairs without a client must still never match.
+    folder = f"{data_root}/odd"
+    orders, clients = read_orders(spark, folder), read_clients(spark, folder)
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda r: (r[0] is None, r[0] or 0, r[1]))
+
+    expected = rows(A.quality_report(A.id_summary(orders, clients)))
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        report = A.quality_report(A.id_summary(orders, clients))
+        got = rows(report)
+        plan = _plan(report).split("== Initial Plan ==")[0]
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert got == expected
