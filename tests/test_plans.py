@@ -91,3 +91,33 @@ def test_audit_gives_the_same_answer_without_broadcasts(spark, data_root):
                 spark.conf.set(k, v)
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
     assert got == expected
+
+
+def test_rejected_rows_are_the_same_without_broadcasts(spark, data_root):
+    folder = f"{data_root}/odd"
+    orders, clients = read_orders(spark, folder), read_clients(spark, folder)
+
+    def rejected():
+        report = A.quality_report(A.id_summary(orders, clients))
+        return A.rejected_order_rows(orders, report)
+
+    def counted(df):
+        return sorted(
+            (tuple(r) for r in df.groupBy("id", "reasons").count().collect()),
+            key=lambda r: (r[0] is None, r[0] or 0, r[1]),
+        )
+
+    expected = counted(rejected())
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        got = counted(rejected())
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert got == expected
