@@ -112,6 +112,13 @@ def _summarize_pairs(pairs: DataFrame) -> DataFrame:
     )
 
 
+def rule_label_rows(spark) -> DataFrame:
+    """One ``reason`` row per rule label, for reports that list every rule."""
+    return spark.range(1).select(
+        F.explode(F.array(*[F.lit(label) for label in RULE_LABELS])).alias("reason")
+    )
+
+
 def any_flag() -> Column:
     cond = F.lit(False)
     for label in RULE_LABELS:

@@ -20,7 +20,6 @@ from tallyguard.operators import references as R
 from tallyguard.operators import rules as Q
 from tallyguard.operators import totals as T
 from tallyguard.plans import jobs
-from tallyguard.schemas import RULE_LABELS
 from tallyguard.sources.sinks import roundtrip, write_and_reload
 from tallyguard.sources.tables import read_clients, read_orders
 from tallyguard.workspace import new_run_dir
@@ -42,13 +41,6 @@ def _published(df: DataFrame, spark: SparkSession, job: str) -> DataFrame:
     return write_and_reload(df, new_run_dir(spark, job))
 
 
-def rule_labels(spark: SparkSession) -> DataFrame:
-    """One row per rule label, for reports that list every rule."""
-    return spark.range(1).select(
-        F.explode(F.array(*[F.lit(label) for label in RULE_LABELS])).alias("reason")
-    )
-
-
 # Single rules -----------------------------------------------------------------
 
 def rule_null_id(spark, folder):
@@ -98,7 +90,7 @@ def violations_long(spark, folder):
 
 def rule_summary(spark, folder):
     """How often each rule fires: findings, distinct ids and null-id findings per rule."""
-    return A.rule_summary(Q.violations_long(*_inputs(spark, folder)), rule_labels(spark))
+    return A.rule_summary(Q.violations_long(*_inputs(spark, folder)), A.rule_label_rows(spark))
 
 
 # The audit ---------------------------------------------------------------------
@@ -140,7 +132,7 @@ def rejected_money_by_reason(spark, folder):
     """Per rule, the rejected order rows and money it holds back, all seven rules listed."""
     orders, clients = _inputs(spark, folder)
     rejected = A.rejected_order_rows(orders, A.quality_report(A.id_summary(orders, clients)))
-    return A.rejected_money_by_reason(rejected, rule_labels(spark))
+    return A.rejected_money_by_reason(rejected, A.rule_label_rows(spark))
 
 
 def filter_complete_positive(spark, folder):
