@@ -53,7 +53,7 @@ def five_reports(orders: DataFrame, clients: DataFrame, out_dir: str) -> DataFra
     Tables are written unsorted; ``sort_report``, ``sort_totals`` and
     ``sort_segment`` give their presentation order when read.
     """
-    summary = write_and_reload(A.id_summary(orders, clients), f"{out_dir}/_id_summary")
+    summary = write_and_reload(A.id_summary(orders, clients), f"{out_dir}/audit_by_id")
     written = {}
     write_table(A.quality_report(summary), f"{out_dir}/quality_report")
     totals = write_and_reload(
@@ -78,7 +78,7 @@ def split_accepted_and_rejected(
     The per-id audit is computed once, stored, and feeds both writes.
     Returns both tables as written.
     """
-    summary = write_and_reload(A.id_summary(orders, clients), f"{out_dir}/_id_summary")
+    summary = write_and_reload(A.id_summary(orders, clients), f"{out_dir}/audit_by_id")
     valid = write_and_reload(A.valid_orders(summary), f"{out_dir}/valid_orders")
     rejected = write_and_reload(
         A.rejected_order_rows(orders, A.quality_report(summary)), f"{out_dir}/rejected_order_rows"

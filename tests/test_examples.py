@@ -172,3 +172,17 @@ def test_five_report_job_accepts_empty_inputs(spark):
         "clients_above_mean": 0,
         "clients_in_percentile_band": 0,
     }
+
+
+def test_command_line_runner_writes_the_five_reports(spark, data_root):
+    import os
+    import tempfile
+
+    from tallyguard.__main__ import run
+
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "run")
+    rows = {r["report"]: r["row_count"] for r in run(spark, f"{data_root}/sf0.001", out)}
+    assert set(rows) == {"quality_report", "client_totals", "total_statistics_exact",
+                         "clients_above_mean", "clients_in_percentile_band"}
+    assert rows["total_statistics_exact"] == 1
+    assert all(os.path.isdir(os.path.join(out, name)) for name in rows)
