@@ -137,3 +137,17 @@ def daily_delivery_quality(spark, folder):
     orders = sourced.select("id", "client_id", "value")
     valid = A.valid_orders(A.id_summary(orders, delivered_clients(spark, folder)))
     return J.daily_quality(lines, sourced, valid)
+
+
+def accepted_money_by_arrival_day(spark, folder):
+    """Accepted order money per business day and day of arrival, to see how late
+    deliveries shift the daily figures."""
+    lines = order_lines(spark, folder)
+    # The records feed both the audit and the attribution: store them once.
+    sourced = write_and_reload(
+        J.records(J.parse_lines(lines, ORDER_SCHEMA), ORDER_SCHEMA, keep_source=True),
+        new_run_dir(spark, "accepted_money_by_arrival_day"),
+    )
+    orders = sourced.select("id", "client_id", "value")
+    valid = A.valid_orders(A.id_summary(orders, delivered_clients(spark, folder)))
+    return J.accepted_money_by_arrival(lines, sourced, valid)

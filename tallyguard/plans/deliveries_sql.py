@@ -213,3 +213,17 @@ SELECT d.business_day,
        CAST(coalesce(r.records, 0) - coalesce(r.accepted_records, 0) AS BIGINT) AS rejected_records,
        CAST(coalesce(r.accepted_value, 0) AS DECIMAL(20,2)) AS accepted_value
 FROM days d LEFT JOIN recs r ON d.business_day IS NOT DISTINCT FROM r.business_day"""
+
+ACCEPTED_MONEY_BY_ARRIVAL_DAY = f"""
+WITH {_BOOKS}, {VALID_CTE},
+files AS (
+  SELECT file_name,
+         TRY_CAST(NULLIF(regexp_extract(file_name, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1), '')
+                  AS DATE) AS business_day,
+         CAST(CAST(max(landed_at) AS TIMESTAMP) AS DATE) AS arrival_day
+  FROM order_json GROUP BY file_name)
+SELECT f.business_day, f.arrival_day,
+       CAST(count(*) AS BIGINT) AS accepted_records,
+       CAST(sum(v.value) AS DECIMAL(20,2)) AS accepted_value
+FROM order_records r JOIN valid v ON r.id = v.id JOIN files f ON f.file_name = r.file_name
+GROUP BY f.business_day, f.arrival_day"""

@@ -295,3 +295,30 @@ def daily_quality(lines: DataFrame, sourced: DataFrame, accepted: DataFrame) ->
          - F.coalesce("accepted_records", F.lit(0).cast("bigint"))).alias("rejected_records"),
         F.coalesce("accepted_value", F.lit(0).cast("decimal(20,2)")).alias("accepted_value"),
     )
+
+
+def accepted_money_by_arrival(lines: DataFrame, sourced: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Accepted records and money per (business day, arrival day in UTC).
+
+    ``sourced`` holds the records with their file_name and ``accepted`` the
+    accepted orders (one record per accepted id, so each counts once).  The
+    inner join on the order id drops records without an id before any
+    shuffle; the per-file arrival table has one row per file.
+    """
+    session_zone = lines.sparkSession.conf.get("spark.sql.session.timeZone")
+    files = lines.groupBy("file_name").agg(F.max("landed_at").alias("_landed")).select(
+        "file_name",
+        _business_day().alias("business_day"),
+        F.to_date(F.to_utc_timestamp("_landed", session_zone)).alias("arrival_day"),
+    )
+    money = accepted.select("id", F.col("value").alias("_value"))
+    return (
+        sourced.select("id", "file_name")
+        .join(money, "id", "inner")
+        .join(files, "file_name", "inner")
+        .groupBy("business_day", "arrival_day")
+        .agg(
+            F.count(F.lit(1)).alias("accepted_records"),
+            F.sum("_value").alias("accepted_value"),
+        )
+    )
