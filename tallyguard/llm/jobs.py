@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyguard.llm import sharding, urls
+from tallyguard.llm import extraction, packing, sharding, urls, warc
 from tallyguard.sources.tables import read_table
+from tallyguard.workspace import new_run_dir
 
 #: Top-level domains and sections of sites that a crawl takes or leaves.
 URL_RULES = """
@@ -15,6 +18,8 @@ URL_RULES = """
 """
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
+SEQUENCE_LENGTH = 2048
+END_ID = 1
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,3 +48,36 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every crawled page."""
+    text = extraction.extract_text(F.col("html"))
+    return (
+        read_table(spark, folder, "pages")
+        .select("page_id", "url", text.alias("text"))
+        .withColumn("n_chars", F.length("text").cast("long"))
+    )
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every crawled page as WARC and list what the archive holds."""
+    archive = new_run_dir(spark, "archive")
+    warc.write_warc(read_table(spark, folder, "pages"), archive)
+    return warc.read_warc(spark, archive, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into training sequences and say which tokens went where."""
+    pieces = packing.pack_documents(
+        read_table(spark, folder, "documents"), word_tokenizer(), end_id=END_ID, sequence_length=SEQUENCE_LENGTH
+    )
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def word_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
