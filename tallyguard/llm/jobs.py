@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyguard.llm import extraction, packing, sharding, urls, warc
+from tallyguard.llm import extraction, language_model, neighbours, packing, quality, sharding, urls, warc
 from tallyguard.sources.tables import read_table
 from tallyguard.workspace import new_run_dir
 
@@ -20,6 +20,7 @@ SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 SEQUENCE_LENGTH = 2048
 END_ID = 1
+LEAST_QUALITY = 0.3
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +82,45 @@ def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a discriminant fitted to four fifths of the labelled ones."""
+    labels = read_table(spark, folder, "labels")
+    return score_quality(spark, read_table(spark, folder, "documents"), labels).select(
+        "doc_id", "held_out", "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted")
+    )
+
+
+def score_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row (doc_id, held_out, score) per document; held-out labels are never learnt from."""
+    measured = new_run_dir(spark, "quality")
+    quality.statistics(docs.withColumnRenamed("doc_id", "id")).write.parquet(measured)
+    values = spark.read.parquet(measured).select(
+        F.col("id").alias("doc_id"),
+        (F.crc32(F.col("id").cast("string")) % 5 == 0).alias("held_out"),
+        "statistics",
+    )
+    known = labels.select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit(values.where("NOT held_out").join(known, "doc_id"))
+    return values.withColumn("score", quality.score_column(model, F.col("statistics"))).drop("statistics")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others, on a grid of 1/256."""
+    embeddings = read_table(spark, folder, "embeddings")
+    finite = F.forall(
+        "embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x)
+    )
+    vectors = embeddings.where(finite).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector")
+    )
+    queries = vectors.where(F.col("vec_id") % 50 == 0)
+    return neighbours.largest_products(vectors, queries, 5)
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a language model learnt from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    docs = read_table(spark, folder, "documents")
+    return language_model.score_texts(docs.select("doc_id", "text", held_out.alias("held_out")))
