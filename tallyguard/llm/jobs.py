@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyguard.llm import extraction, language_model, neighbours, packing, quality, sharding, urls, warc
+from tallyguard.llm import (
+    contamination,
+    extraction,
+    language_model,
+    near_copies,
+    neighbours,
+    packing,
+    quality,
+    sharding,
+    urls,
+    warc,
+)
 from tallyguard.sources.tables import read_table
 from tallyguard.workspace import new_run_dir
 
@@ -86,24 +97,27 @@ def word_tokenizer() -> str:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document by a discriminant fitted to four fifths of the labelled ones."""
-    labels = read_table(spark, folder, "labels")
-    return score_quality(spark, read_table(spark, folder, "documents"), labels).select(
+    model, values = fit_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return values.withColumn("score", quality.score_statistics(model, F.col("statistics"))).select(
         "doc_id", "held_out", "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted")
     )
 
 
-def score_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row (doc_id, held_out, score) per document; held-out labels are never learnt from."""
+def fit_quality(docs: DataFrame, labels: DataFrame) -> tuple[quality.Discriminant, DataFrame]:
+    """A discriminant of ``labels.quality``, and what it was fitted to: doc_id, held_out, statistics.
+
+    Every document is measured; the labels of held-out ones are never learnt from.
+    """
+    spark = docs.sparkSession
     measured = new_run_dir(spark, "quality")
-    quality.statistics(docs.withColumnRenamed("doc_id", "id")).write.parquet(measured)
+    quality.statistics(docs.select(F.col("doc_id").alias("id"), "text")).write.parquet(measured)
     values = spark.read.parquet(measured).select(
         F.col("id").alias("doc_id"),
-        (F.crc32(F.col("id").cast("string")) % 5 == 0).alias("held_out"),
+        F.coalesce(F.crc32(F.col("id").cast("string")) % 5 == 0, F.lit(False)).alias("held_out"),
         "statistics",
     )
     known = labels.select("doc_id", F.col("quality").alias("label"))
-    model = quality.fit(values.where("NOT held_out").join(known, "doc_id"))
-    return values.withColumn("score", quality.score_column(model, F.col("statistics"))).drop("statistics")
+    return quality.fit(values.where("NOT held_out").join(known, "doc_id")), values
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,3 +138,15 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     docs = read_table(spark, folder, "documents")
     return language_model.score_texts(docs.select("doc_id", "text", held_out.alias("held_out")))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents that are copies of each other or nearly so."""
+    return near_copies.group_near_copies(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of a document that repeats a benchmark text."""
+    return contamination.find_passages(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )

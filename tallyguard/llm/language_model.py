@@ -18,12 +18,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyguard.llm.words import slices, split_words
+from tallyguard.llm.words import hash_words, slices, split_words
 from tallyguard.workspace import new_run_dir
 
 PARTS = 1 << 20
@@ -103,7 +102,7 @@ class PairModel:
 
     def log_probabilities(self, words: np.ndarray) -> np.ndarray:
         """Of each word (as its place) after the one before it; a rare word counts as never seen."""
-        before = _before(words, int(self.find(_hashes([END]))[0]))
+        before = _before(words, int(self.find(hash_words([END]))[0]))
         counts = np.append(self.counts, 0)
         chance = (counts[words] + 1) / (self.tokens + self.vocabulary + 1)
         chance *= np.append(self.unspent, 1.0)[before]
@@ -114,10 +113,6 @@ class PairModel:
         return np.log10(chance)
 
 
-def _hashes(words) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
-
-
 def _before(words: np.ndarray, end: int) -> np.ndarray:
     """The token before each one; every text follows an end."""
     return np.concatenate([[end], words[:-1]]).astype(np.int64)
@@ -127,7 +122,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each token as a code, the hash for each code, and the number of tokens of each text."""
     codes, words, counts = split_words(texts, lower=True)
     codes = np.insert(codes.astype(np.int64), np.cumsum(counts), len(words))
-    return codes, np.append(_hashes(words.to_pylist()), _hashes([END])), counts + 1
+    return codes, np.append(hash_words(words.to_pylist()), hash_words([END])), counts + 1
 
 
 def score_texts(docs: DataFrame) -> DataFrame:

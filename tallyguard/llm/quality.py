@@ -158,7 +158,7 @@ def fit(labelled: DataFrame, *, to_shared: float = 0.2, to_sphere: float = 0.02)
     return Discriminant(means, factors, logs + np.log(counts / counts.sum()))
 
 
-def score_column(model: Discriminant, values: Column) -> Column:
+def score_statistics(model: Discriminant, values: Column) -> Column:
     """The model's probability of class 1 for a column of statistics."""
 
     @F.pandas_udf("double")
@@ -166,3 +166,15 @@ def score_column(model: Discriminant, values: Column) -> Column:
         return pd.Series(model.score(np.vstack(rows)) if len(rows) else [], dtype=float)
 
     return score(values)
+
+
+def score_texts(model: Discriminant, texts: Column) -> Column:
+    """The model's probability of class 1 for a column of texts; null counts as empty."""
+
+    @F.pandas_udf("double")
+    def score(rows: pd.Series) -> pd.Series:
+        batch = pa.record_batch([pa.array(rows, pa.string(), from_pandas=True)], ["text"])
+        parts = [model.score(text_statistics(part["text"])) for part in slices(iter([batch]))]
+        return pd.Series(np.concatenate([np.zeros(0), *parts]))
+
+    return score(texts)
