@@ -12,8 +12,8 @@ Exact percentiles are computed without gathering the values anywhere:
 4. For each requested percentile only the one partition holding its target
    position is scanned with a running sum.
 
-The explicit partition count keeps adaptive execution from coalescing the
-range partitions, so both readers of the range shuffle see the same slices.
+The slices are stored once with their numbers, so that both steps read the
+same ones.
 
 Approximate percentiles use Spark's quantile sketch, one sketch for all
 requested probabilities.
@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyguard.functions.money import round_mean_to_cents, to_money
+from tallyguard.workspace import new_run_dir
 
 STATISTIC_PROBABILITIES = {"median_value": 0.5, "p10": 0.1, "p90": 0.9}
 STATISTIC_COLUMNS = ("mean_value", "median_value", "p10", "p90")
@@ -53,7 +54,10 @@ def exact_percentiles(
         .groupBy(F.col(column).alias("_v"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    ranged = hist.repartitionByRange(n_parts, "_v").withColumn("_part", F.spark_partition_id())
+    # Stored, since range bounds are sampled anew each time they are computed.
+    folder = new_run_dir(spark, "percentiles")
+    hist.repartitionByRange(n_parts, "_v").withColumn("_part", F.spark_partition_id()).write.parquet(folder)
+    ranged = spark.read.parquet(folder)
 
     # A handful of rows: one per range partition.
     by_part = Window.orderBy("_part")
@@ -162,7 +166,7 @@ def in_band(totals: DataFrame, stats: DataFrame, low: str = "p10", high: str = "
 def above_raw_mean(totals: DataFrame) -> DataFrame:
     """Totals strictly above the exact, unrounded mean: total * n > sum."""
     agg = totals.agg(
-        F.sum("total_value").alias("_sum"), F.count(F.lit(1)).cast("decimal(20,0)").alias("_n")
+        F.sum("total_value").alias("_sum"), F.count("total_value").cast("decimal(20,0)").alias("_n")
     )
     return (
         totals.crossJoin(F.broadcast(agg))

@@ -34,11 +34,13 @@ def orphan_rows(orders: DataFrame, clients: DataFrame) -> DataFrame:
 
 def orphan_client_ids(orders: DataFrame, clients: DataFrame) -> DataFrame:
     """Each unknown client reference with its rows, distinct order ids and money."""
-    return orphan_rows(orders, clients).groupBy("client_id").agg(
+    # Added up before the look-up, so that a busy client meets it as one row.
+    per_client = orders.where(F.col("client_id").isNotNull()).groupBy("client_id").agg(
         F.count(F.lit(1)).alias("order_rows"),
         F.count_distinct("id").alias("distinct_order_ids"),
         F.sum("value").alias("value_sum"),
     )
+    return per_client.join(known_client_ids(clients), "client_id", "left_anti")
 
 
 def orders_with_client_name(orders: DataFrame, clients: DataFrame) -> DataFrame:

@@ -37,23 +37,6 @@ def _all_null(schema: T.StructType) -> Column:
     return F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def spread_for_parsing(lines: DataFrame) -> DataFrame:
-    """Give parsing at least one task per core.
-
-    Parsing is CPU-bound; a delivery read from a few large files would
-    otherwise be parsed by as few tasks as it has input splits.  Inputs that
-    already have enough splits (the usual case on a cluster) are left as
-    they are, so this costs nothing at scale.
-    """
-    spark = lines.sparkSession
-    wanted = spark.sparkContext.defaultParallelism
-    if lines.isStreaming or lines.rdd.getNumPartitions() >= wanted:
-        return lines
-    # Hashing the line's position spreads every file's lines and, unlike a
-    # round-robin split, is repeatable without sorting the input first.
-    return lines.repartition(wanted, "file_name", "line_no")
-
-
 def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Parse each line; one output row per input line.
 
@@ -67,7 +50,7 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     # keeps such expensive expressions in place instead of repeating them in
     # every branch that reads them.
     parsed = (
-        spread_for_parsing(lines)
+        lines
         .withColumn(
             "_text",
             F.from_json(
@@ -88,8 +71,14 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
         )
     )
     blank = F.col("_text").isNull()
+    # A parse ends with the first value.  Inside brackets, and as a field, the
+    # line must be one value to its end, or the text around it does not parse.
+    strict = {"allowSingleQuotes": "false"}
+    one_item = F.size(F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>", strict)) == 1
+    one_field = F.from_json(F.concat(F.lit('{"v":'), line, F.lit("}")), "v string", strict)["v"].isNotNull()
     malformed = (
         F.when(blank, F.lit(False))
+        .when(~F.coalesce(one_item & one_field, F.lit(False)), F.lit(True))
         .when(
             F.col("_is_array"),
             F.col("_arr").isNull() | F.exists("_arr", lambda r: r.isNull()),

@@ -22,6 +22,12 @@ CASES = [
     ('{"id":14,"client_id":1,"value":"-0,5"}', [(14, 1, D("-5.00"))], None),
     ("not json", [(None, None, None)], "not_json"),
     ("<html><body>503</body></html>", [(None, None, None)], "not_json"),
+    ('{"id":1} trailing', [(None, None, None)], "not_json"),
+    ('{"id":1}{"id":2}', [(None, None, None)], "not_json"),
+    ('{"id":1}] x', [(None, None, None)], "not_json"),
+    ('{"id":1}} x', [(None, None, None)], "not_json"),
+    ("{'id':1}", [(None, None, None)], "not_json"),
+    ('[{"id":1}] x', [(None, None, None)], "not_json"),
     ("", [], None),
     ("   ", [], None),
     ("[1,2]", [(None, None, None)], "not_json"),

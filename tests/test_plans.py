@@ -37,9 +37,8 @@ def test_row_filter_reaches_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(id), IsNotNull(client_id), IsNotNull(value)" in plan
 
 
-def test_percentiles_read_one_range_shuffle(spark, data_root):
-    # Both readers of the range partitions must see the same slices: the
-    # shuffle runs once and the second reader reuses it.
+def test_percentiles_read_stored_slices(spark, data_root):
+    # Both steps must see the same slices, so neither may range-partition by itself.
     from tallyguard.operators import distribution as D
 
     values = spark.read.parquet(f"{data_root}/sf0.001/client_book.parquet").selectExpr(
@@ -48,8 +47,8 @@ def test_percentiles_read_one_range_shuffle(spark, data_root):
     result = D.exact_percentiles(values, "total_value", {"a": 0.5, "b": 0.1})
     result.collect()
     plan = _plan(result).split("== Initial Plan ==")[0]
-    assert plan.count("ReusedExchange") >= 1
-    assert plan.count("Exchange rangepartitioning") == 2  # the shuffle and its reuse
+    assert "rangepartitioning" not in plan
+    assert plan.count("FileScan parquet") == 2
 
 
 def test_line_parsing_is_not_pushed_into_the_scan(spark, data_root):
