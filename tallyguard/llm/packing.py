@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tallyguard.llm.words import slices, spans, split_words
 from tallyguard.workspace import new_run_dir
@@ -18,6 +20,8 @@ from tallyguard.workspace import new_run_dir
 OPEN_WINDOWS = 64
 MOST_PADDING = 16
 BATCH_ROWS = 2_000
+BATCH_WORDS = 20_000
+KNOWN_WORDS = 200_000
 
 PIECES = pa.schema(
     [
@@ -61,13 +65,11 @@ def pack_documents(
     folder = new_run_dir(spark, "packing")
 
     def tokenize_and_pack(batches):
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         packer = Packer(sequence_length, 0)
         for batch in slices(batches):
             doc_ids = batch["doc_id"].to_pylist()
-            for doc_id, ids in zip(doc_ids, token_ids(batch["text"], tokenizer, end_id)):
+            for doc_id, ids in zip(doc_ids, token_ids(batch["text"], encoder, end_id)):
                 packer.place(doc_id, 0, ids, len(ids))
             yield from packer.batches(BATCH_ROWS)
         packer.close()
@@ -108,13 +110,36 @@ def pack_documents(
     return result
 
 
-def token_ids(texts: pa.Array, tokenizer, end_id: int) -> list[np.ndarray]:
+class WordEncoder:
+    """Token ids of single words, as bytes; remembers the last words it met."""
+
+    def __init__(self, tokenizer_file: str):
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {}
+        new = [w for w in words if w not in self.known]
+        for i in range(0, len(new), BATCH_WORDS):  # encodings take far more memory than their ids
+            some = new[i : i + BATCH_WORDS]
+            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, encoded))
+        return [self.known[w] for w in words]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """One encoder for all tasks of a worker."""
+    return WordEncoder(tokenizer_file)
+
+
+def token_ids(texts: pa.Array, encoder: WordEncoder, end_id: int) -> list[np.ndarray]:
     """The token ids of each text, with ``end_id`` behind them."""
     codes, words, counts = split_words(texts)
-    encoded = tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-    each = [e.ids for e in encoded] + [[end_id]]
-    lengths = np.fromiter(map(len, each), np.int64, len(each))
-    vocabulary = np.fromiter(chain.from_iterable(each), "<u4", lengths.sum())
+    each = [*encoder.encode(words.to_pylist()), array("I", [end_id]).tobytes()]
+    lengths = np.fromiter(map(len, each), np.int64, len(each)) // 4
+    vocabulary = np.frombuffer(b"".join(each), "<u4")
     ends = np.cumsum(counts)
     codes = np.insert(codes.astype(np.int64), ends, len(words))
     lengths_here = lengths[codes]
