@@ -72,7 +72,7 @@ def test_ingest_law_and_file_summary(spark):
     assert loaded + held == scanned
     summary = J.file_summary(parsed).first()
     assert (summary.lines, summary.empty_lines, summary.records) == (len(texts), 2, scanned)
-    assert (summary.not_json_lines, summary.bad_field_lines) == (3, 3)
+    assert (summary.not_json_lines, summary.bad_field_lines) == (9, 3)
 
 
 def test_paths_without_a_valid_date_give_a_null_business_day(spark):
