@@ -1,20 +1,16 @@
-"""Score texts with a smoothed word-pair model held in a Bloom filter.
+"""Score texts with a smoothed word-pair model that knows every pair of the training texts.
 
 Words are lower-cased in A-Z and end with the text, which counts as a token.
-The model keeps the words and word pairs that make up at least one in
-``PARTS`` of the training tokens: there can be no more than ``PARTS`` of
-either, however large the corpus, so what is broadcast has a fixed bound.  The
-pairs' counts stand in a log-frequency Bloom filter, quantised to powers of
-``BASE``: a pair is entered once for each power it reaches, and looking it up
-means asking for one power after the other.  All rarer words keep their exact
-counts in a table that meets the texts in a join.
+The texts are cut into slices, and each slice asks for the counts of its
+distinct words and word pairs.  Questions are dealt by hash into as many parts
+as the corpus needs for a part to have about ``PART_KEYS``; a part adds up the
+counts and answers every slice.  A slice asks only once for what it repeats,
+so a very common word or pair gives no part more work than the others.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,106 +21,21 @@ from pyspark.sql import functions as F
 from tallyguard.llm.words import hash_words, slices, split_words
 from tallyguard.workspace import new_run_dir
 
-PARTS = 1 << 20
-BASE = 1.2
-DISCOUNT = 0.75
-HASHES = 8
+PART_KEYS = 1 << 21
+#: How much of a word's probability comes from the word before it; the rest is its own frequency.
+PAIR_WEIGHT = 0.75
 END = "\n"  # no word holds white space
+SLICES = (
+    "slice long, train_tokens long, doc_id array<long>, held_out array<boolean>, n_tokens array<long>, "
+    "words binary, codes binary"
+)
+QUESTIONS = "slice long, part long, keys binary, counts binary"
+ANSWERS = "slice long, part long, counts binary, vocabulary long"
 SCORED = (
-    "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, "
-    "score double, rare_words array<long>, rare_counts array<long>"
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
 
 
-@dataclass(frozen=True)
-class LogFrequencyFilter:
-    """Quantised counts of word pairs: ``least * BASE ** level`` for the highest level held."""
-
-    bits: np.ndarray
-    least: float
-
-    @classmethod
-    def build(cls, pairs: np.ndarray, counts: np.ndarray, least: float) -> LogFrequencyFilter:
-        levels = cls._levels(counts, least)
-        # At its best size a filter has half of its bits set.
-        size = max(64, math.ceil(int((levels + 1).sum()) * HASHES / math.log(2) / 8))
-        held = cls(np.zeros(size, np.uint8), least)
-        for level in range(int(levels.max(initial=-1)) + 1):
-            for turn in range(HASHES):
-                at = held._places(pairs[levels >= level], level, turn)
-                np.bitwise_or.at(held.bits, at >> 3, np.left_shift(1, at & 7).astype(np.uint8))
-        return held
-
-    @staticmethod
-    def _levels(counts: np.ndarray, least: float) -> np.ndarray:
-        return np.floor(np.log(counts / least) / math.log(BASE) + 1e-9).astype(np.int64)
-
-    @classmethod
-    def quantised(cls, counts: np.ndarray, least: float) -> np.ndarray:
-        return least * BASE ** cls._levels(counts, least).astype(float)
-
-    def _places(self, pairs: np.ndarray, level: int, turn: int) -> np.ndarray:
-        """The bit that one of the hash functions gives each pair at a level."""
-        seed = (level * HASHES + turn + 1) * 0x9E3779B97F4A7C15 % 2**64
-        x = pairs.astype(np.uint64) + np.uint64(seed)
-        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        return ((x ^ (x >> np.uint64(31))) % np.uint64(8 * len(self.bits))).astype(np.int64)
-
-    def counts(self, pairs: np.ndarray) -> np.ndarray:
-        """The quantised count of each pair, 0 for those not held."""
-        found, left, level = np.zeros(len(pairs)), np.arange(len(pairs)), 0
-        while len(left):
-            for turn in range(HASHES):
-                at = self._places(pairs[left], level, turn)
-                left = left[np.right_shift(self.bits[at >> 3], at & 7) & 1 == 1]
-            found[left] = self.least * BASE**level
-            level += 1
-        return found
-
-
-@dataclass(frozen=True)
-class PairModel:
-    """Frequent words (their sorted hashes) with counts, and the filter of frequent pairs."""
-
-    words: np.ndarray
-    counts: np.ndarray
-    unspent: np.ndarray  # the probability that a word's kept pairs leave to all other next words
-    pairs: LogFrequencyFilter
-    tokens: int
-    vocabulary: int
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The place of each word among the frequent ones, or -1."""
-        at = np.searchsorted(self.words, hashes)
-        at[at == len(self.words)] = 0
-        return np.where(self.words[at] == hashes, at, -1) if len(self.words) else at - 1
-
-    def log_probabilities(self, words: np.ndarray) -> np.ndarray:
-        """Of each word (as its place) after the one before it; a rare word counts as never seen."""
-        before = _before(words, int(self.find(hash_words([END]))[0]))
-        counts = np.append(self.counts, 0)
-        chance = (counts[words] + 1) / (self.tokens + self.vocabulary + 1)
-        chance *= np.append(self.unspent, 1.0)[before]
-        both = np.flatnonzero((words >= 0) & (before >= 0))
-        pairs, place = np.unique(before[both] * len(self.words) + words[both], return_inverse=True)
-        held = np.maximum(self.pairs.counts(pairs) - DISCOUNT, 0)
-        chance[both] += held[place] / counts[before[both]]
-        return np.log10(chance)
-
-
-def _before(words: np.ndarray, end: int) -> np.ndarray:
-    """The token before each one; every text follows an end."""
-    return np.concatenate([[end], words[:-1]]).astype(np.int64)
-
-
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token as a code, the hash for each code, and the number of tokens of each text."""
-    codes, words, counts = split_words(texts, lower=True)
-    codes = np.insert(codes.astype(np.int64), np.cumsum(counts), len(words))
-    return codes, np.append(hash_words(words.to_pylist()), hash_words([END])), counts + 1
-
-
 def score_texts(docs: DataFrame) -> DataFrame:
     """The log10 probability of every text, by a model of the texts that are not held out.
 
@@ -137,97 +48,120 @@ def score_texts(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = new_run_dir(spark, "language-model")
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    training = docs.where("NOT held_out").select("text")
-
-    _counted(training, _count_words).write.parquet(f"{folder}/words")
-    words = spark.read.parquet(f"{folder}/words")
-    tokens, vocabulary = words.agg(F.sum("n"), F.count("*")).first()
-    tokens = tokens or 0
-    least = max(1.0, tokens / PARTS)
-    frequent = words.where(F.col("n") >= least).toPandas().sort_values("key")
-    known, counts = (frequent[c].to_numpy(np.int64) for c in ("key", "n"))
-    empty = LogFrequencyFilter.build(np.zeros(0, np.int64), np.zeros(0), least)
-    model = PairModel(known, counts, np.ones(len(known)), empty, tokens, vocabulary)
-
-    shared = spark.sparkContext.broadcast(model)
-    pairs = _counted(training, lambda texts: _count_pairs(texts, shared.value)).where(F.col("n") >= least)
-    kept = pairs.toPandas()
-    held, n = kept["key"].to_numpy(np.int64), kept["n"].to_numpy(float)
-    spent = np.maximum(LogFrequencyFilter.quantised(n, least) - DISCOUNT, 0)
-    first = held // max(1, len(known))
-    unspent = 1 - np.bincount(first, spent, len(known)) / counts
-    model = PairModel(known, counts, unspent, LogFrequencyFilter.build(held, n, least), tokens, vocabulary)
-
-    final = spark.sparkContext.broadcast(model)
-    docs.mapInArrow(lambda batches: _score(batches, final.value), SCORED).write.parquet(f"{folder}/scored")
-    scored = spark.read.parquet(f"{folder}/scored")
-    # Rare words: their exact counts add to both scores alike.
-    rare = (
-        scored.select("row", F.explode(F.arrays_zip("rare_words", "rare_counts")).alias("rare"))
-        .select("row", F.col("rare.rare_words").alias("key"), F.col("rare.rare_counts").alias("times"))
-        .join(words.where(F.col("n") < least), "key")
-        .groupBy("row")
-        .agg(F.sum("times").alias("known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("gain"))
-    )
-    gain = F.coalesce("gain", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + gain).alias("base_score"),
-        (F.col("score") + gain).alias("score"),
-    )
-
-
-def _counted(texts: DataFrame, count) -> DataFrame:
-    """Add up what ``count`` finds in the texts: pairs of arrays, keys and how often they occur."""
-
-    def counted(batches):
-        for batch in slices(batches):
-            keys, n = count(batch["text"])
-            yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(n, pa.int64())], ["key", "n"])
-
-    return texts.mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _count_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    codes, hashes, _ = _tokens(texts)
-    return hashes, np.bincount(codes, minlength=len(hashes))
-
-
-def _count_pairs(texts: pa.Array, model: PairModel) -> tuple[np.ndarray, np.ndarray]:
-    codes, hashes, _ = _tokens(texts)
-    places = model.find(hashes)
-    words, before = places[codes], _before(places[codes], places[-1])
-    both = (words >= 0) & (before >= 0)
-    return np.unique(before[both] * len(model.words) + words[both], return_counts=True)
-
-
-def _score(batches: Iterator[pa.RecordBatch], model: PairModel) -> Iterator[pa.RecordBatch]:
-    row = TaskContext.get().partitionId() << 36
-    never_seen = math.log10(model.tokens + model.vocabulary + 1)
+    docs.mapInArrow(_coded, SLICES).write.parquet(f"{folder}/slices")
+    coded = spark.read.parquet(f"{folder}/slices")
+    every, tokens = coded.agg(F.sum(F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, b: a + b)), F.sum("train_tokens")).first()
+    parts, tokens = 1 + (every or 0) // PART_KEYS, tokens or 0
+
+    questions = coded.mapInArrow(lambda batches: _questions(batches, parts), QUESTIONS)
+    questions.groupBy("part").applyInArrow(_answers, ANSWERS).write.parquet(f"{folder}/answers")
+    answers = spark.read.parquet(f"{folder}/answers")
+    vocabulary = answers.agg(F.sum("vocabulary")).first()[0] or 0
+
+    def score(coded: pa.Table, answers: pa.Table) -> pa.Table:
+        return _scores(coded.to_pylist()[0], answers.sort_by("part"), parts, tokens, vocabulary)
+
+    return coded.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(score, SCORED)
+
+
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(", ")]
+
+
+def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of texts as one row each: the hashes of the distinct words, and each token's place there."""
+    number = TaskContext.get().partitionId() << 36
     for batch in slices(batches):
-        codes, hashes, counts = _tokens(batch["text"])
-        size = len(counts)
-        owner = np.repeat(np.arange(size), counts)
-        words = model.find(hashes)[codes]
-        seen = words >= 0
-        base = np.log10(np.append(model.counts, 0) + 1.0)[words]
-        rare, times = np.unique((owner * len(hashes) + codes)[~seen], return_counts=True)
-        bounds = np.searchsorted(rare, np.arange(size + 1) * len(hashes)).astype(np.int32)
-        columns = [
-            np.arange(row, row + size),
-            batch["doc_id"],
-            batch["held_out"],
-            counts,
-            np.bincount(owner, seen, size).astype(np.int64),
-            np.bincount(owner, base, size) - counts * never_seen,
-            np.bincount(owner, model.log_probabilities(words), size),
-            pa.ListArray.from_arrays(bounds, hashes[rare % len(hashes)]),
-            pa.ListArray.from_arrays(bounds, times),
+        codes, words, counts = split_words(batch["text"], lower=True)
+        codes = np.insert(codes.astype(np.int32), np.cumsum(counts), len(words))
+        hashes = np.append(hash_words(words.to_pylist()), hash_words([END]))
+        held_out = batch["held_out"].to_numpy(zero_copy_only=False)
+        row = [
+            number,
+            int((counts + 1)[~held_out].sum()),
+            batch["doc_id"].to_pylist(),
+            held_out.tolist(),
+            (counts + 1).tolist(),
+            hashes.tobytes(),
+            pa.compress(codes.tobytes(), "zstd", asbytes=True),
         ]
-        names = [field.split()[0] for field in SCORED.split(", ")]
-        yield pa.record_batch([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
-        row += size
+        yield pa.RecordBatch.from_pylist([dict(zip(_names(SLICES), row))])
+        number += 1
+
+
+def _tokens(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The word hashes of a slice, each token's place there and the same for the token before it."""
+    hashes = np.frombuffer(row["words"], np.uint64)
+    size = 4 * sum(row["n_tokens"])
+    codes = np.frombuffer(pa.decompress(row["codes"], size, "zstd", asbytes=True), np.int32).astype(np.int64)
+    return hashes, codes, np.concatenate([[len(hashes) - 1], codes[:-1]])  # every text follows an end
+
+
+def _keys(hashes: np.ndarray, pairs: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of a slice's words (odd) and then its pairs (even), their order by part, and where parts begin."""
+    before, word = np.divmod(pairs, len(hashes))
+    mixed = (hashes[before] ^ (hashes[before] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + hashes[word]
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    keys = np.concatenate([hashes | np.uint64(1), mixed & ~np.uint64(1)])
+    part = ((keys >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+    return keys, np.argsort(part, kind="stable"), np.searchsorted(np.sort(part), np.arange(parts + 1))
+
+
+def _questions(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1).to_pylist()[0]
+            hashes, codes, before = _tokens(row)
+            training = np.repeat(~np.array(row["held_out"]), row["n_tokens"])
+            pairs, place = np.unique(before * len(hashes) + codes, return_inverse=True)
+            keys, order, bounds = _keys(hashes, pairs, parts)
+            counts = np.concatenate([np.bincount(codes, training, len(hashes)), np.bincount(place, training)])
+            keys, counts = keys[order], counts[order].astype(np.int32)
+            spans = [(part, *bounds[part : part + 2]) for part in range(parts)]
+            columns = [
+                pa.array([row["slice"]] * parts, pa.int64()),
+                pa.array(range(parts), pa.int64()),
+                pa.array([keys[a:b].tobytes() for _, a, b in spans], pa.binary()),
+                pa.array([counts[a:b].tobytes() for _, a, b in spans], pa.binary()),
+            ]
+            yield pa.record_batch(columns, _names(QUESTIONS))
+
+
+def _answers(part: pa.Table) -> pa.Table:
+    """For each slice, how often its keys occur in the training texts of all slices."""
+    keys = np.frombuffer(b"".join(part["keys"].to_pylist()), np.uint64)
+    counts = np.frombuffer(b"".join(part["counts"].to_pylist()), np.int32)
+    distinct, place = np.unique(keys, return_inverse=True)
+    total = np.bincount(place, counts, len(distinct)).astype(np.int64)
+    words = int(((distinct & np.uint64(1) == 1) & (total > 0)).sum())
+    ends = np.cumsum([len(k) // 8 for k in part["keys"].to_pylist()])
+    answers = [a.tobytes() for a in np.split(total[place], ends[:-1])]
+    columns = [part["slice"], part["part"], pa.array(answers, pa.binary()), pa.array([words] + [0] * (len(ends) - 1))]
+    return pa.table(columns, _names(ANSWERS))
+
+
+def _scores(row: dict, answers: pa.Table, parts: int, tokens: int, vocabulary: int) -> pa.Table:
+    hashes, codes, before = _tokens(row)
+    pairs, place = np.unique(before * len(hashes) + codes, return_inverse=True)
+    keys, order, _ = _keys(hashes, pairs, parts)
+    counts = np.empty(len(keys), np.int64)
+    counts[order] = np.frombuffer(b"".join(answers["counts"].to_pylist()), np.int64)
+    words, together = counts[: len(hashes)], counts[len(hashes) :]
+
+    alone = (words + 1) / (tokens + vocabulary + 1)
+    first, second = np.divmod(pairs, len(hashes))
+    # After a word that training never saw, only the next word's own frequency counts.
+    weight = np.where(words[first] > 0, PAIR_WEIGHT, 0.0)
+    chance = (1 - weight) * alone[second] + weight * together / np.maximum(words[first], 1)
+    size = len(row["n_tokens"])
+    owner = np.repeat(np.arange(size), row["n_tokens"])
+    columns = [
+        pa.array(row["doc_id"], pa.int64()),
+        pa.array(row["held_out"], pa.bool_()),
+        pa.array(row["n_tokens"], pa.int64()),
+        pa.array(np.bincount(owner, (words > 0)[codes], size).astype(np.int64)),
+        pa.array(np.full(size, tokens)),
+        pa.array(np.bincount(owner, np.log10(alone)[codes], size)),
+        pa.array(np.bincount(owner, np.log10(chance)[place], size)),
+    ]
+    return pa.table(columns, _names(SCORED))

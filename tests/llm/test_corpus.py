@@ -2,7 +2,7 @@
 
 import hashlib
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -169,6 +169,29 @@ def test_language_model_prefers_known_text(spark):
     assert got[51].n_tokens == 1 and got[51].train_tokens == 20 * 61
 
 
+def test_every_training_pair_counts(spark, monkeypatch):
+    rows = [(i, sentence(i, 40), i % 7 == 2) for i in range(60)] + [(60, sentence(3, 40), True), (None, "New words", True)]
+    tokens = {i: [w.lower() for w in text.split()] + ["\n"] for i, (_, text, _) in enumerate(rows)}
+    words, pairs = Counter(), Counter()
+    for i, (_, _, held_out) in enumerate(rows):
+        if not held_out:
+            words.update(tokens[i])
+            pairs.update(zip(["\n", *tokens[i]], tokens[i]))
+    total = sum(words.values()) + len(words) + 1
+    want = []
+    for i, (doc_id, _, _) in enumerate(rows):
+        score = 0
+        for a, b in zip(["\n", *tokens[i]], tokens[i]):
+            weight = language_model.PAIR_WEIGHT if words[a] else 0
+            score += np.log10((1 - weight) * (words[b] + 1) / total + weight * pairs[a, b] / max(1, words[a]))
+        want.append((doc_id or -1, round(score, 6)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    for size in (1 << 21, 100):  # one part, and many
+        monkeypatch.setattr(language_model, "PART_KEYS", size)
+        got = language_model.score_texts(docs).collect()
+        assert sorted((r.doc_id or -1, round(r.score, 6)) for r in got) == sorted((k or -1, s) for k, s in want)
+
+
 def test_quality_separates_held_out_texts(spark):
     good = [(i, sentence(i, 30 + i), 1) for i in range(60)]
     poor = [(100 + i, "!! ".join(sentence(i, 30 + i).upper().split()), 0) for i in range(60)]
