@@ -29,6 +29,7 @@ DROPPED_NAMES = set(
     "recommended widget pagination pager comment comments commentlist disqus reply replies respond".split()
 )
 COMMENT_NAMES = {"comment", "comments", "reply"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 WHOLE_PAGE = {"html", "body", "main"}
 #: A start tag that closes an open element of these names, as browsers do.
 CLOSES = {
@@ -123,29 +124,29 @@ def main_text(html: str | None) -> str:
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
     and reader comments are left out.  Every other element gets a density: its
     characters per tag, lowered by the share that stands in links.  The element
-    whose children's densities sum highest holds the article.  Text outside it
-    is kept too where an element next to it is at least as dense as the least
-    dense element between the article and the body.
+    whose children's densities sum highest holds the article.  Elements outside
+    it are kept too if they are at least as dense as the least dense element
+    from the article up to the body, and so are headings right before kept text.
     """
     if not html:
         return ""
     page = _Page()
     page.feed(re.sub(r"<!\[[^>]*>", "", html) if "<![" in html else html)
     page.end()
-    first, last = _article(page)
+    kept = _article(page)
     blocks, block = [], []
     for node, text in page.runs:
         if text is None:
             blocks.append("".join(block))
             block = []
-        elif first <= node <= last and not page.dropped[node]:
+        elif kept[node] and not page.dropped[node]:
             block.append(text)
     blocks.append("".join(block))
     return " ".join(" ".join(blocks).split())
 
 
-def _article(page: _Page) -> tuple[int, int]:
-    """The first and last element of the subtree that holds the article."""
+def _article(page: _Page) -> list[bool]:
+    """For each element, whether its text belongs to the article."""
     count = len(page.tag)
     chars, tags, link_chars, link_tags = ([0] * count for _ in range(4))
     for node, text in page.runs:
@@ -187,7 +188,19 @@ def _article(page: _Page) -> tuple[int, int]:
         beside = (n for n in range(node + 1, page.last[node] + 1) if page.parent[n] == node and n not in path)
         if page.tag[node] in ("article", "main") or any(densities[n] >= threshold for n in beside):
             best = node
-    return best, page.last[best]
+
+    kept = [best <= n <= page.last[best] for n in range(count)]
+    threshold = min(densities[n] for n in path)
+    for node in range(body + 1, count):
+        if node not in path and densities[node] >= max(threshold, 1.0):
+            kept[node : page.last[node] + 1] = [True] * (page.last[node] + 1 - node)
+    for node in range(count - 1, body, -1):
+        after = page.last[node] + 1
+        while after < count and page.dropped[after]:
+            after = page.last[after] + 1
+        if page.tag[node] in HEADINGS and after < count and kept[after]:
+            kept[node : page.last[node] + 1] = [True] * (page.last[node] + 1 - node)
+    return kept
 
 
 def extract_text(html: Column) -> Column:

@@ -125,6 +125,14 @@ def test_main_text(html, text):
     assert extraction.main_text(html) == text
 
 
+def test_main_text_takes_all_sections_of_the_body():
+    parts = [[sentence(10 * part + i, 45) for i in range(5)] for part in range(2)]
+    sections = "".join(f"<section>{''.join(f'<p>{p}</p>' for p in part)}</section>" for part in parts)
+    links = "<ul>" + "<li><a href=x>Elsewhere</a></li>" * 5 + "</ul>"
+    got = extraction.main_text(f"<body>{links}<h1>The title</h1>{sections}{links}</body>")
+    assert got == " ".join(["The title", *parts[0], *parts[1]])
+
+
 def test_near_copies_match_brute_force(spark, documents):
     got = {(r.doc_id, r.n_shingles): r.component_id for r in near_copies.group_near_copies(documents).collect()}
     assert got[1, 0] == 1 and got[2, 0] == 2 and got[3, 0] == 3
