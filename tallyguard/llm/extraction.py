@@ -17,11 +17,11 @@ INLINE = set(
 )
 #: Elements that never hold an article's text.
 DROPPED = set(
-    "script style noscript template head title nav footer aside form button select textarea input iframe "
+    "script style noscript template head title nav footer aside button select textarea input iframe "
     "object svg canvas audio video dialog menu map".split()
 )
 DROPPED_ROLES = set("navigation banner contentinfo complementary search alert dialog form menu".split())
-#: Words in class or id that name what surrounds an article.
+#: Words in class or id that name what surrounds an article, or a wrapper that also holds the article.
 DROPPED_NAMES = set(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar "
     "menu nav navbar navigation breadcrumb breadcrumbs masthead topbar toolbar footer cookie cookies consent "
@@ -29,6 +29,8 @@ DROPPED_NAMES = set(
     "recommended widget pagination pager comment comments commentlist disqus reply replies respond".split()
 )
 COMMENT_NAMES = {"comment", "comments", "reply"}
+#: Readers may write more than the author, so these rarely name a wrapper.
+READER_NAMES = COMMENT_NAMES | {"commentlist", "disqus", "replies", "respond"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 WHOLE_PAGE = {"html", "body", "main"}
 #: A start tag that closes an open element of these names, as browsers do.
@@ -50,6 +52,7 @@ class _Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.tag, self.parent, self.last, self.dropped = ["#page"], [0], [0], [False]
+        self.named: dict[int, float] = {}  # surroundings, unless they hold more than this share of the text
         self.runs: list[tuple[int, str | None]] = []  # (element, text), None where a block begins or ends
         self.open = [0]
 
@@ -63,6 +66,9 @@ class _Page(HTMLParser):
         self.parent.append(self.open[-1])
         self.last.append(node)
         self.dropped.append(self.dropped[self.open[-1]] or self._surrounds(tag, attrs))
+        names = self._names(tag, attrs)
+        if tag == "form" or names:
+            self.named[node] = 0.9 if names & READER_NAMES else 0.5
         if tag not in VOID:
             self.open.append(node)
 
@@ -86,6 +92,29 @@ class _Page(HTMLParser):
         self.close()
         self._close_to(1)
         self.last[0] = len(self.tag) - 1
+        self._drop_named()
+
+    def _drop_named(self) -> None:
+        """Drop what is named as surroundings, but not the wrappers of the article."""
+        if not self.named:
+            return
+        chars = [0] * len(self.tag)
+        for node, text in self.runs:
+            if text and not self.dropped[node]:
+                chars[node] += len("".join(text.split()))
+        for node in range(len(self.tag) - 1, 0, -1):
+            chars[self.parent[node]] += chars[node]
+        core = 0
+        for tag in ("article", "main"):
+            marked = [n for n, t in enumerate(self.tag) if t == tag and chars[n] and n not in self.named]
+            if marked:
+                core = max(marked, key=chars.__getitem__)
+                break
+        for node, share in self.named.items():
+            around = node <= core <= self.last[node]
+            inside = core <= node <= self.last[core]
+            if not around and not (inside and chars[node] > share * chars[core]):
+                self.dropped[node : self.last[node] + 1] = [True] * (self.last[node] + 1 - node)
 
     def _close_implied(self, tag):
         closed = CLOSES.get(tag, set()) | {"p"}
@@ -110,19 +139,23 @@ class _Page(HTMLParser):
         if tag in WHOLE_PAGE or not attrs:
             return False
         given = dict(attrs)
+        return "hidden" in given or (given.get("role") or "").lower() in DROPPED_ROLES
+
+    def _names(self, tag, attrs) -> set[str]:
+        """The words in class and id that name surroundings."""
+        if tag in WHOLE_PAGE or not attrs:
+            return set()
+        given = dict(attrs)
         names = set(re.findall("[a-z]+", f"{given.get('class') or ''} {given.get('id') or ''}".lower()))
-        return (
-            "hidden" in given
-            or (given.get("role") or "").lower() in DROPPED_ROLES
-            or not names.isdisjoint(COMMENT_NAMES if tag == "article" else DROPPED_NAMES)
-        )
+        return names & (COMMENT_NAMES if tag == "article" else DROPPED_NAMES)
 
 
 def main_text(html: str | None) -> str:
     """The article of a page as one line of text; empty for a null, empty or textless page.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-    and reader comments are left out.  Every other element gets a density: its
+    and reader comments are left out, but not a form or an element named like
+    them that wraps the article or most of the text.  Every other element gets a density: its
     characters per tag, lowered by the share that stands in links.  The element
     whose children's densities sum highest holds the article.  Elements outside
     it are kept too if they are at least as dense as the least dense element

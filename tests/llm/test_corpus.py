@@ -133,6 +133,21 @@ def test_main_text_takes_all_sections_of_the_body():
     assert got == " ".join(["The title", *parts[0], *parts[1]])
 
 
+@pytest.mark.parametrize("wrapper", ["div class='layout with-sidebar'", "div class=no-sidebar", "form id=aspnetForm"])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_main_text_looks_into_wrappers(wrapper, inner):
+    text = sentence(1, 60)
+    page = f"<{wrapper}><{inner}><p>{text}</p></{inner}><div class=sidebar>Read this too</div></{wrapper.split()[0]}>"
+    assert extraction.main_text(f"<body>{page}<form>Your name</form></body>") == text
+
+
+def test_long_reader_comments_stay_out():
+    # The comments are made up for the test.
+    comments = "".join(f"<article class=comment><p>{sentence(i, 40)}</p></article>" for i in range(5))
+    page = f"<body><article><p>{sentence(9, 30)}</p></article><div class=comments>{comments}</div></body>"
+    assert extraction.main_text(page) == sentence(9, 30)
+
+
 def test_near_copies_match_brute_force(spark, documents):
     got = {(r.doc_id, r.n_shingles): r.component_id for r in near_copies.group_near_copies(documents).collect()}
     assert got[1, 0] == 1 and got[2, 0] == 2 and got[3, 0] == 3
