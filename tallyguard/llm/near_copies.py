@@ -4,7 +4,8 @@ Jaccard distance is a metric, so a document's distances to a few pivots bound
 its distance to every other document.  That only helps among documents that
 have something in common; most are as far as can be from any pivot.  Documents
 are therefore first divided into regions that share uncommon shingles, which no
-link can leave, and the pivots do their work inside a region.
+link can leave, and the pivots do their work inside a region.  They also split
+regions that are too large for one task.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ SHINGLE_WORDS = 5
 #: This part of a set is sampled beyond what a linked set may lack.
 SAMPLE_PART = 4
 PIVOTS = 8
+#: About as many shingles are compared in one group.
+GROUP_SHINGLES = 1 << 21
+LINKS = "a long, b long"
 
 
 def group_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -38,47 +43,155 @@ def group_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-copies")
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
-    docs.mapInArrow(_sizes, "doc_id long, n_shingles long").write.parquet(f"{folder}/sizes")
-    sizes = spark.read.parquet(f"{folder}/sizes")
+    sizes = stored(docs.mapInArrow(_sizes, "doc_id long, text_hash long, n_shingles long, node long"), "sizes")
+    # Equal sets are one node, and one text stands for them.
+    filled = sizes.where("doc_id IS NOT NULL AND n_shingles > 0")
+    one = F.min(F.struct("doc_id", "text_hash")).alias("one")
+    sets = stored(
+        filled.groupBy("node").agg(one, F.max("n_shingles").alias("n_shingles"))
+        .select("node", "one.doc_id", "one.text_hash", "n_shingles"),
+        "sets",
+    )
 
     # Linked documents share several of the shingles with their lowest hashes.  Of
     # those, the ones that no other document has tie it to nothing, and they come first.
-    samples = texts.mapInArrow(lambda batches: _samples(batches, percent), "shingle long, doc_id long")
+    samples = texts.mapInArrow(lambda batches: _samples(batches, percent), "shingle long, node long").distinct()
     shared = (
         samples.withColumn("n", F.count("*").over(Window.partitionBy("shingle")))
         .where("n > 1")
-        .groupBy("doc_id")
+        .groupBy("node")
         .agg(F.sort_array(F.collect_set(F.struct("n", "shingle"))).alias("shared"))
     )
     sampled, needed = _sample_size(F.col("n_shingles"), percent)
     alone = sampled - F.size("shared")
-    shared.join(sizes.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), "doc_id").select(
-        "doc_id", F.explode(F.slice("shared", 1, F.greatest(sampled - needed + 1 - alone, F.lit(0)))).alias("s")
-    ).select("doc_id", F.col("s.shingle").alias("shingle")).write.parquet(f"{folder}/ties")
-    ties = spark.read.parquet(f"{folder}/ties").select(
-        F.col("doc_id").alias("a"), F.min("doc_id").over(Window.partitionBy("shingle")).alias("b")
-    )
+    ties = stored(
+        shared.join(sets, "node")
+        .select("node", F.explode(F.slice("shared", 1, F.greatest(sampled - needed + 1 - alone, F.lit(0)))).alias("s"))
+        .select("node", F.col("s.shingle").alias("shingle")),
+        "ties",
+    ).select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("shingle")).alias("b"))
     # No link leaves a region of documents that are tied to each other.
     regions = connected_components(ties, f"{folder}/regions")
-    regions.unionByName(regions.select(F.col("root").alias("node"), "root").distinct()).write.parquet(
-        f"{folder}/members"
+    members = stored(
+        regions.unionByName(regions.select(F.col("root").alias("node"), "root").distinct())
+        .withColumnRenamed("root", "region")
+        .join(sets, "node"),
+        "members",
     )
-    members = spark.read.parquet(f"{folder}/members").withColumnsRenamed({"node": "doc_id", "root": "region"})
-    inside = texts.join(members, "doc_id")
+    parts = F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).alias("parts")
+    members = members.join(members.groupBy("region").agg(parts), "region")
 
-    def link(region: pa.Table) -> pa.Table:
-        return _linked(region["doc_id"].to_numpy(), region["text"].combine_chunks(), percent)
+    def link(group: pa.Table) -> pa.Table:
+        return _linked(group["doc_id"].to_numpy(), group["text"].combine_chunks(), percent)
 
-    links = inside.groupBy("region").applyInArrow(link, "a long, b long")
-    roots = connected_components(links, f"{folder}/components")
+    inside = texts.join(members.where("parts = 1").select("doc_id", "text_hash", "region"), ["doc_id", "text_hash"])
+    links = inside.groupBy("region").applyInArrow(link, LINKS)
+    large = members.where("parts > 1")
+    if not large.isEmpty():
+        star, groups = _split(texts, large, percent, stored)
+        links = links.unionByName(star).unionByName(groups.groupBy("region", "cell", "x", "y").applyInArrow(link, LINKS))
+    copies = filled.join(sets.select("node", F.col("doc_id").alias("b")), "node").select(F.col("doc_id").alias("a"), "b")
+    roots = connected_components(links.unionByName(copies), f"{folder}/components")
     return (
         sizes.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
     )
 
 
+def _split(texts: DataFrame, members: DataFrame, percent: int, stored) -> tuple[DataFrame, DataFrame]:
+    """Links to one pivot of each large region, and small groups that hold all other links.
+
+    Documents linked to the same pivot need not be compared with each other.  Each
+    of the rest belongs to the cell of its nearest pivot, or to the last cell if it
+    is far from all, and meets there whatever the triangle inequality lets be linked
+    to it.  A cell's rest and what it meets are dealt into parts, and each part of
+    the one is grouped with each part of the other.
+    """
+    far = 1 - percent / 100 + 1e-9
+    spread = F.xxhash64("doc_id", "text_hash")
+    pivots = (
+        members.groupBy("region", F.pmod(spread, F.lit(PIVOTS)).alias("pivot"))
+        .agg(F.min(F.struct(spread.alias("spread"), "doc_id", "text_hash")).alias("p"), F.max("parts").alias("parts"))
+        .select("region", "parts", "p.doc_id", "p.text_hash")
+    )
+    key = ["doc_id", "text_hash"]
+    dealt = texts.join(members.withColumn("part", F.pmod(spread, "parts")), key).select(
+        "region", "part", "n_shingles", *key, "text"
+    )
+    asked = stored(texts.join(pivots, key), "pivots").select(
+        "region", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), *key, "text"
+    )
+    measured = stored(
+        dealt.groupBy("region", "part")
+        .cogroup(asked.groupBy("region", "part"))
+        .applyInArrow(
+            _measure, "region long, n_shingles long, doc_id long, text_hash long, text string, distances array<double>"
+        ),
+        "measured",
+    )
+    most = (
+        measured.select("region", F.posexplode("distances").alias("pivot", "distance"))
+        .where(F.col("distance") <= far)
+        .groupBy("region", "pivot")
+        .count()
+        .groupBy("region")
+        .agg(F.max_by("pivot", F.struct("count", "pivot")).alias("most"))
+    )
+    nearest = F.array_min("distances")
+    placed = measured.join(F.broadcast(most), "region").select(
+        "region", "n_shingles", *key, "text", "distances", nearest.alias("nearest"),
+        (F.element_at("distances", F.col("most") + 1) > far).alias("rest"),
+    )
+    linked = placed.where("NOT rest")
+    star = linked.select("region", F.col("doc_id").alias("a")).join(
+        linked.groupBy("region").agg(F.min("doc_id").alias("b")), "region"
+    ).select("a", "b")
+
+    last = F.lit(PIVOTS)
+    home = F.when(F.col("nearest") + far >= 1, last).otherwise(F.array_position("distances", F.col("nearest")) - 1)
+    rest = placed.where("rest").withColumn("cell", home.cast("int"))
+    near = F.transform(
+        "distances", lambda d, i: F.when((d < 1) & (d <= F.col("nearest") + 2 * far), i)
+    )
+    cells = F.array_compact(F.concat(near, F.array(F.when(F.col("nearest") >= 1 - 2 * far, last))))
+    met = placed.withColumn("cell", F.explode(cells))
+    parts = F.ceil(F.sum("n_shingles") / GROUP_SHINGLES)
+    sizes = rest.groupBy("region", "cell").agg(parts.alias("xs")).join(
+        met.groupBy("region", "cell").agg(parts.alias("ys")), ["region", "cell"]
+    )
+
+    def dealt_by(df: DataFrame, own: str, other: str) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1))
+        return df.join(F.broadcast(sizes), ["region", "cell"]).select(
+            "region", "cell", F.pmod(F.xxhash64("text_hash", "doc_id"), f"{own}s").alias(own), every.alias(other),
+            "doc_id", "text",
+        )
+
+    return star, dealt_by(rest, "x", "y").unionByName(dealt_by(met, "y", "x"))
+
+
+def _measure(part: pa.Table, pivots: pa.Table) -> pa.Table:
+    """The distances of a part's documents to the pivots of their region."""
+    pivots = pivots.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
+    shingles, sizes = shingle_sets(part["text"].combine_chunks())
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    others, lengths = shingle_sets(pivots["text"].combine_chunks())
+    distances = []
+    for own in np.split(others, np.cumsum(lengths)[:-1]):
+        shared = np.bincount(owner, np.isin(shingles, own), len(sizes))
+        distances.append(1 - shared / (sizes + len(own) - shared))
+    ends = np.arange(len(sizes) + 1, dtype=np.int32) * len(distances)
+    rows = pa.ListArray.from_arrays(ends, np.array(distances).T.ravel())
+    return part.drop_columns(["part"]).append_column("distances", rows)
+
+
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts' distinct shingles as sorted hashes, one text after the other, and their numbers."""
     codes, words, counts = split_words(texts, lower=True)
@@ -103,8 +216,16 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        _, sizes = shingle_sets(batch["text"])
-        yield pa.record_batch([batch["doc_id"], pa.array(sizes)], ["doc_id", "n_shingles"])
+        shingles, sizes = shingle_sets(batch["text"])
+        columns = [batch["doc_id"], batch["text_hash"], pa.array(sizes), pa.array(_set_hashes(shingles, sizes))]
+        yield pa.record_batch(columns, ["doc_id", "text_hash", "n_shingles", "node"])
+
+
+def _set_hashes(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One hash for each text's whole set."""
+    ends = np.cumsum(sizes)
+    parts = (shingles[a:b].tobytes() for a, b in zip(ends - sizes, ends))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, parts), np.uint64, len(sizes)).view(np.int64)
 
 
 def _sample_size(sizes: Column, percent: int) -> tuple[Column, Column]:
@@ -126,8 +247,8 @@ def _samples(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         missing = sizes - -(-sizes * percent // 100)
         sampled = np.minimum(sizes, missing + np.maximum(sizes // SAMPLE_PART, 1))
         first = shingles[spans(np.cumsum(sizes) - sizes, sampled)]
-        ids = np.repeat(batch["doc_id"].to_numpy(), sampled)
-        yield pa.record_batch([pa.array(first), pa.array(ids)], ["shingle", "doc_id"])
+        nodes = np.repeat(_set_hashes(shingles, sizes), sampled)
+        yield pa.record_batch([pa.array(first), pa.array(nodes)], ["shingle", "node"])
 
 
 def _linked(ids: np.ndarray, texts: pa.Array, percent: int) -> pa.Table:

@@ -158,6 +158,27 @@ def test_near_copies_match_brute_force(spark, documents):
     assert near_copies.group_near_copies(documents.limit(0)).count() == 0
 
 
+def test_large_regions_are_split(spark, monkeypatch):
+    base = sentence(20, 120).split()
+    rows = [(i, " ".join([*base[: 120 - i % 60], *sentence(i, i % 60 // 2).split()])) for i in range(1, 150)]
+    rows += [(200 + i, " ".join(base)) for i in range(20)]
+    sets = {k: {tuple(t.lower().split()[i : i + 5]) for i in range(len(t.split()) - 4)} for k, t in rows}
+    want = {k: k for k in sets}
+    for a in sets:
+        for b in sets:
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and want[a] != want[b]:
+                low, high = sorted((want[a], want[b]))
+                want = {k: low if v == high else v for k, v in want.items()}
+    group_sizes = []
+    monkeypatch.setattr(near_copies, "GROUP_SHINGLES", 4000)
+    split = near_copies._split
+    monkeypatch.setattr(near_copies, "_split", lambda *a: group_sizes.append(split(*a)) or group_sizes[-1])
+    got = near_copies.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == want
+    sizes = group_sizes[0][1].groupBy("region", "cell", "x", "y").count().collect()
+    assert max(r["count"] for r in sizes) < 120
+
+
 def test_passages_with_edits_are_found(spark):
     item = sentence(5, 20)
     changed = item.upper().replace(" ", "\n", 3)[:50] + "??" + item[52:]
