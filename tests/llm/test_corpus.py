@@ -179,6 +179,13 @@ def test_large_regions_are_split(spark, monkeypatch):
     assert max(r["count"] for r in sizes) < 120
 
 
+def test_rows_that_share_an_id_share_its_links(spark):
+    short = sentence(31, 9)
+    rows = [(10, sentence(30, 404)), (10, short), (11, short)]
+    got = near_copies.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.component_id for r in got] == [10, 10, 10]
+
+
 def test_passages_with_edits_are_found(spark):
     item = sentence(5, 20)
     changed = item.upper().replace(" ", "\n", 3)[:50] + "??" + item[52:]
