@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -19,6 +20,9 @@ from tallyguard.llm.words import slices, spans
 Q = 8  # bytes of a gram, so that one fits a machine word
 SLICE_BYTES = 4 << 20
 BLOCK_BYTES = 4 << 20
+#: Long items are also searched in pieces, so that any copied run of PIECE_BYTES + PIECE_STEP holds one.
+PIECE_BYTES = 160
+PIECE_STEP = 80
 BLANKS = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 FOUND = "doc_id long, item_id long, start long, end long, edits long"
 
@@ -26,7 +30,7 @@ FOUND = "doc_id long, item_id long, start long, end long, edits long"
 def find_passages(
     docs: DataFrame, benchmark: DataFrame, *, most_edits: float = 0.1, least_bytes: int = 40
 ) -> DataFrame:
-    """Where documents contain a whole benchmark text, give or take a few edits.
+    """Where documents contain a benchmark text or a long part of it, give or take a few edits.
 
     Texts are compared as UTF-8 bytes, in lower case and any white space as a
     space.  A passage may differ from the item in ``most_edits`` of the item's
@@ -36,8 +40,9 @@ def find_passages(
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  Returns
     doc_id, item_id, start and end (in characters) and edits, one row for each
-    passage.  Items below ``least_bytes`` say too little and are left out, as
-    are null texts; repeated rows and null ids count like others.  The
+    passage.  Of items above ``PIECE_BYTES`` copied parts count too.  Items below
+    ``least_bytes`` must be there exactly and as whole words.  Null and blank
+    texts are left out; repeated rows and null ids count like others.  The
     benchmark is broadcast in blocks of about ``BLOCK_BYTES``, one pass each.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("text IS NOT NULL")
@@ -73,15 +78,15 @@ def _is_clean(texts: Column, index: Broadcast) -> Column:
 
 
 def _indexes(benchmark: DataFrame, most_edits: float, least_bytes: int) -> list[Broadcast]:
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(
-        F.octet_length("text") >= max(least_bytes, 2 * Q)
-    )
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL")
     total = items.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     blocks = 1 + total // BLOCK_BYTES
     return [
         benchmark.sparkSession.sparkContext.broadcast(
             GramIndex.build(
-                items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).distinct().collect(), most_edits
+                items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).distinct().collect(),
+                most_edits,
+                max(least_bytes, 2 * Q),
             )
         )
         for block in range(blocks)
@@ -90,10 +95,12 @@ def _indexes(benchmark: DataFrame, most_edits: float, least_bytes: int) -> list[
 
 @dataclass(frozen=True)
 class GramIndex:
-    """All q-grams of the items, sorted, with where they stand."""
+    """All q-grams of the items and their pieces, sorted, with where they stand."""
 
     ids: list
-    texts: list[bytes]
+    texts: list[bytes]  # the long items, then their pieces
+    pieces: list[tuple[int, int]]  # the item of each piece and where it begins there
+    short: dict[bytes, list[int]]  # short items by their text
     edits: np.ndarray  # how many an item allows
     needed: np.ndarray  # how many grams an alignment with so many edits keeps
     grams: np.ndarray
@@ -103,8 +110,22 @@ class GramIndex:
     marked: np.ndarray  # by a short hash, which grams occur at all
 
     @classmethod
-    def build(cls, rows: list, most_edits: float) -> GramIndex:
-        texts = _folded(pa.array([r.text for r in rows], pa.string()))
+    def build(cls, rows: list, most_edits: float, least_bytes: int) -> GramIndex:
+        folded = _folded(pa.array([r.text for r in rows], pa.string()))
+        order = sorted(range(len(rows)), key=lambda i: len(folded[i]) < least_bytes)
+        ids, folded = [rows[i].item_id for i in order], [folded[i] for i in order]
+        texts = [t for t in folded if len(t) >= least_bytes]
+        short = defaultdict(list)
+        for i in range(len(texts), len(folded)):
+            if folded[i].strip():
+                short[folded[i].strip()].append(i)
+        pieces = [
+            (i, min(start, len(t) - PIECE_BYTES))
+            for i, t in enumerate(texts)
+            if len(t) > PIECE_BYTES
+            for start in range(0, len(t) - PIECE_BYTES + PIECE_STEP, PIECE_STEP)
+        ]
+        texts += [texts[i][start : start + PIECE_BYTES] for i, start in pieces]
         sizes = np.array([len(t) for t in texts], dtype=np.int64)
         edits = np.minimum((sizes * most_edits).astype(np.int64), (sizes - Q) // Q)
         parts = [_grams(t) for t in texts]
@@ -115,8 +136,10 @@ class GramIndex:
         marked = np.zeros(1 << 22, dtype=bool)
         marked[_short(distinct)] = True
         return cls(
-            [r.item_id for r in rows],
+            ids,
             texts,
+            pieces,
+            dict(short),
             edits,
             sizes - Q + 1 - Q * edits,
             distinct,
@@ -155,6 +178,65 @@ def _search(batches: Iterator[pa.RecordBatch], index: GramIndex) -> Iterator[pa.
 
 def _passages(texts: list[bytes], index: GramIndex) -> list[tuple]:
     """(text, item, start, end, edits) of every passage, in bytes."""
+    found, parts = _short_items(texts, index), defaultdict(list)
+    whole, items = defaultdict(list), len(index.texts) - len(index.pieces)
+    for doc, which, start, end, edits in _matches(texts, index):
+        if which < items:
+            found.append((doc, which, start, end, edits))
+            whole[doc, which].append((start, end))
+        else:
+            item, place = index.pieces[which - items]
+            parts[doc, item].append((start, end, place, place + PIECE_BYTES, edits))
+    for (doc, item), hits in parts.items():
+        runs: list[tuple] = []
+        for hit in sorted(hits):
+            if any(hit[0] < end and start < hit[1] for start, end in whole[doc, item]):
+                continue
+            last = runs[-1] if runs else None
+            if last and hit[0] <= last[1] and last[2] < hit[2] <= last[3]:
+                runs[-1] = (last[0], max(last[1], hit[1]), last[2], max(last[3], hit[3]), last[4] + hit[4])
+            else:
+                runs.append(hit)
+        found += [(doc, item, *_extended(texts[doc], index.texts[item], *run)) for run in runs]
+    return found
+
+
+def _extended(text: bytes, item: bytes, start: int, end: int, first: int, last: int, edits: int) -> tuple:
+    """Start, end and edits of a copied part, as far as text and item go on alike."""
+    while start and first and text[start - 1] == item[first - 1]:
+        start, first = start - 1, first - 1
+    while end < len(text) and last < len(item) and text[end] == item[last]:
+        end, last = end + 1, last + 1
+    # Pieces overlap, so their edits may have been counted twice.
+    match = align(item[first:last], text[start:end], edits)
+    return (start + match[0], start + match[1], match[2]) if match else (start, end, edits)
+
+
+def _short_items(texts: list[bytes], index: GramIndex) -> list[tuple]:
+    """The exact places of short items, as whole words."""
+    if not index.short:
+        return []
+    data = b"\0".join([b"", *texts, b""])
+    bounds = np.cumsum([1, *(len(t) + 1 for t in texts)])
+    grams, found = _grams(data + bytes(Q)), []
+    for size in sorted(set(map(len, index.short))):
+        mask = np.uint64(2 ** (8 * min(size, Q)) - 1)
+        heads = [int.from_bytes(t[:Q], "little") for t in index.short if len(t) == size]
+        for at in np.flatnonzero(np.isin(grams & mask, np.array(heads, np.uint64))).tolist():
+            items = index.short.get(data[at : at + size], [])
+            if items and not (_in_word(data[at - 1]) or _in_word(data[at + size])):
+                doc = int(np.searchsorted(bounds, at, side="right")) - 1
+                start = at - int(bounds[doc])
+                found += [(doc, item, start, start + size, 0) for item in items]
+    return found
+
+
+def _in_word(char: int) -> bool:
+    return char >= 128 or chr(char).isalnum()
+
+
+def _matches(texts: list[bytes], index: GramIndex) -> list[tuple]:
+    """(text, number in ``index.texts``, start, end, edits) wherever a text of the index stands."""
     data = b"\0".join(texts)
     bounds = np.cumsum([0, *(len(t) + 1 for t in texts)])
     grams = _grams(data)

@@ -199,6 +199,19 @@ def test_passages_with_edits_are_found(spark):
     assert {r.doc_id for r in contamination.without_passages(docs, benchmark).collect()} == {3, 4, 5}
 
 
+def test_parts_of_long_items_and_short_items_are_found(spark):
+    item = sentence(40, 120)
+    part = item[100:600]
+    docs = [(1, f"before it {part}"), (2, f"so {item} end"), (3, "Is it Blue42?"), (4, "blue421"), (5, sentence(41, 300))]
+    benchmark = spark.createDataFrame([(7, item), (8, "blue42"), (9, " ")], "item_id long, text string")
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    found = sorted(map(tuple, contamination.find_passages(docs, benchmark).collect()))
+    assert [f[:2] for f in found] == [(1, 7), (2, 7), (3, 8)]
+    assert found[0][4] == 0 and found[0][3] - found[0][2] >= len(part) - 2
+    assert found[1][2:] == (3, 3 + len(item), 0) and found[2][2:] == (6, 12, 0)
+    assert {r.doc_id for r in contamination.without_passages(docs, benchmark).collect()} == {4, 5}
+
+
 def test_products_match_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = (rng.normal(size=(500, 6)) * np.exp(rng.normal(size=(500, 1))) * 9).round().astype(int)
