@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from tallyguard.llm import (
     contamination,
     extraction,
+    hard_negatives,
     language_model,
+    mixing,
     near_copies,
     neighbours,
     packing,
     quality,
     sharding,
+    spelling,
     urls,
     warc,
 )
@@ -32,6 +35,7 @@ RECORD_OVERHEAD_BYTES = 16
 SEQUENCE_LENGTH = 2048
 END_ID = 1
 LEAST_QUALITY = 0.3
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,3 +154,39 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return contamination.find_passages(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     )
+
+
+def embedding_negatives(embeddings: DataFrame) -> DataFrame:
+    """Ten hard negatives for each of the five best positives of every hundredth embedding, on a grid of 1/256.
+
+    A negative scores between 30 and 90 per cent of the positive.
+    """
+
+    def on_grid(x):
+        nearest = F.rint(x.cast("double") * 256)
+        return nearest - (nearest > x.cast("double") * 256).cast("double")
+
+    return hard_negatives.mine(
+        embeddings.select("vec_id", "label", F.transform("embedding", on_grid).alias("vector")),
+        embeddings.where(F.col("vec_id") % 100 == 0),
+        positives=5,
+        negatives=10,
+        least_percent=30,
+        most_percent=90,
+    )
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Every word of at least five letters and three occurrences with the common word it misspells."""
+    return spelling.group_variants(docs, least_length=5, least_count=3, times_as_common=2)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all documents to one and a half times their words, with sources weighted 5, 2 and 1 in turn."""
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", "source", F.coalesce(words, F.lit(0)).cast("long").alias("size")
+    )
+    return mixing.mix_groups(
+        docs, id_column="doc_id", group_column="source", size_column="size", weights=SOURCE_WEIGHTS, share=1.5, most=2
+    ).select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
