@@ -22,7 +22,7 @@ def reasons_text(
     Sorting the labels once here replaces a per-id set collection: the
     result is the same text and needs no array aggregation.
     """
-    flags = flag_columns or {rule: F.col(rule) for rule in RULE_LABELS}
+    flags = {rule: F.col(rule) for rule in RULE_LABELS} if flag_columns is None else flag_columns
     names = {rule: (labels or {}).get(rule, rule) for rule in flags}
     parts = [F.when(flags[rule], F.lit(names[rule])) for rule in sorted(flags, key=names.get)]
     return F.concat_ws(REASON_SEPARATOR, *parts)

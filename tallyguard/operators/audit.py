@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.functions.reasons import REASON_SEPARATOR, reasons_text
+from tallyguard.functions.rows import repeat_rows
 from tallyguard.operators.references import known_client_ids
 from tallyguard.schemas import (
     CONFLICTING_CLIENT,
@@ -42,17 +43,21 @@ from tallyguard.schemas import (
 
 def pair_summary(orders: DataFrame) -> DataFrame:
     """Rows per (id, client_id), with their null and non-positive value counts."""
+    return orders.groupBy("id", "client_id").agg(*pair_aggregates())
+
+
+def pair_aggregates() -> list[Column]:
+    """What the audit keeps of the rows of an (id, client_id) pair."""
     value = F.col("value")
-    return orders.groupBy("id", "client_id").agg(
+    return [
         F.count(F.lit(1)).alias("rows"),
         F.count_if(value.isNull()).alias("null_value_rows"),
         F.count_if(value <= F.lit(0)).alias("non_positive_rows"),
         F.max(value).alias("max_value"),
-    )
+    ]
 
 
 NULL_KEY_SPREAD = 1024
-NULL_KEY_SEED = 20260101
 
 
 def _with_known_flag(pairs: DataFrame, clients: DataFrame) -> DataFrame:
@@ -165,17 +170,23 @@ def id_disposition(summary: DataFrame) -> DataFrame:
 def rejected_order_rows(orders: DataFrame, report: DataFrame) -> DataFrame:
     """Every order row that was not accepted, with the reasons of its id.
 
-    A row is rejected exactly when its id is in the report (null ids always
-    are).  One join on (id key, id is null): rows with a null id get a spread
-    key, and the single null-id report row is repeated once per spread value
-    (a fixed ``NULL_KEY_SPREAD`` rows), so null-id rows find their reasons
-    without crowding into one partition.  The spread is a seeded random
-    number rather than a hash of the row, so that even many identical rows
-    spread out; since every spread value finds the same reasons, where a row
-    lands never changes the result.
+    A row is rejected exactly when its id is in the report (null ids always are).
+    """
+    return rows_with_reasons(orders, report, "inner")
+
+
+def rows_with_reasons(orders: DataFrame, report: DataFrame, how: str) -> DataFrame:
+    """Order rows joined (``how``: inner or left) with the reasons that a report has for their id.
+
+    One join on (id key, id is null): rows with a null id get a spread key, and
+    the single null-id report row is repeated once per spread value (a fixed
+    ``NULL_KEY_SPREAD`` rows), so null-id rows find their reasons without
+    crowding into one partition.  The spread is a hash of the row, so that a
+    task that is run again deals its rows as before; where many rows are
+    identical, adaptive execution splits their partition.
     """
     no_id = F.col("id").isNull()
-    spread = F.floor(F.rand(NULL_KEY_SEED) * NULL_KEY_SPREAD).cast("bigint")
+    spread = F.pmod(F.xxhash64("client_id", "value"), F.lit(NULL_KEY_SPREAD))
     rows = orders.withColumn("_key", F.coalesce(F.col("id"), spread)).withColumn("_no_id", no_id)
     spread_keys = F.when(
         no_id, F.sequence(F.lit(0), F.lit(NULL_KEY_SPREAD - 1)).cast("array<bigint>")
@@ -183,23 +194,7 @@ def rejected_order_rows(orders: DataFrame, report: DataFrame) -> DataFrame:
     reasons = report.select(
         F.explode(spread_keys).alias("_key"), no_id.alias("_no_id"), "reasons"
     )
-    return rows.join(reasons, ["_key", "_no_id"], "inner").select(
-        "id", "client_id", "value", "reasons"
-    )
-
-
-def rule_summary(findings: DataFrame, labels: DataFrame) -> DataFrame:
-    """Findings, distinct non-null ids and null-id findings per rule label.
-
-    ``labels`` holds one ``reason`` row per rule so that a rule that never
-    fires still reports zeros.
-    """
-    counts = findings.groupBy("reason").agg(
-        F.count(F.lit(1)).alias("findings"),
-        F.count_distinct("id").alias("distinct_ids"),
-        F.count_if(F.col("id").isNull()).alias("null_id_findings"),
-    )
-    return rule_summary_counts(counts, labels)
+    return rows.join(reasons, ["_key", "_no_id"], how).select("id", "client_id", "value", "reasons")
 
 
 def known_pairs(orders: DataFrame, clients: DataFrame) -> DataFrame:
@@ -217,52 +212,52 @@ def id_summary_from_pairs(pairs: DataFrame) -> DataFrame:
     return _summarize_pairs(pairs)
 
 
-def rule_counts_from_pairs(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per rule: findings, distinct non-null ids and null-id findings, from checked pairs.
+def findings_from_pairs(pairs: DataFrame) -> DataFrame:
+    """The findings of all rules from checked pairs: (id, reason, n), n equal findings in one row.
 
-    Row rules count rows, the conflicting rule one finding per id and the
-    repeated-pair rule one per repeated pair, exactly as the finding list
-    would, but without materialising the findings.
+    Row rules find rows, the conflicting rule each id once and the repeated-pair
+    rule each repeated pair once.
     """
     has_id = F.col("id").isNotNull()
     client = F.col("client_id")
-    orphan = client.isNotNull() & F.col("known").isNull()
-    row_rules = {
-        NULL_ID: (~has_id, F.col("rows")),
-        NULL_CLIENT: (client.isNull(), F.col("rows")),
-        NULL_VALUE: (F.col("null_value_rows") > 0, F.col("null_value_rows")),
-        NON_POSITIVE_VALUE: (F.col("non_positive_rows") > 0, F.col("non_positive_rows")),
-        REPEATED_PAIR: (has_id & (F.col("rows") > 1), F.lit(1).cast("bigint")),
-        ORPHAN_CLIENT: (orphan, F.col("rows")),
+    counts = {
+        NULL_ID: F.when(~has_id, F.col("rows")),
+        NULL_CLIENT: F.when(client.isNull(), F.col("rows")),
+        NULL_VALUE: F.col("null_value_rows"),
+        NON_POSITIVE_VALUE: F.col("non_positive_rows"),
+        REPEATED_PAIR: F.when(has_id & (F.col("rows") > 1), F.lit(1)),
+        ORPHAN_CLIENT: F.when(client.isNotNull() & F.col("known").isNull(), F.col("rows")),
     }
-    tagged = pairs.select(
-        "id",
-        F.explode(
-            F.array(*[
-                F.struct(F.lit(label).alias("reason"), F.when(fires, n).otherwise(0).alias("n"))
-                for label, (fires, n) in row_rules.items()
-            ])
-        ).alias("f"),
-    ).where(F.col("f.n") > 0)
-    per_rule = tagged.groupBy(F.col("f.reason").alias("reason")).agg(
-        F.sum("f.n").alias("findings"),
-        F.count_distinct("id").alias("distinct_ids"),
-        F.sum(F.when(F.col("id").isNull(), F.col("f.n")).otherwise(0)).alias("null_id_findings"),
-    )
+    found = F.array(*[
+        F.struct(F.lit(label).alias("reason"), n.cast("bigint").alias("n")) for label, n in counts.items()
+    ])
     conflicting = (
         pairs.where(has_id & client.isNotNull())
         .groupBy("id")
         .agg(F.min(client).alias("lo"), F.max(client).alias("hi"))
         .where(F.col("lo") < F.col("hi"))
-        .agg(F.count(F.lit(1)).alias("findings"))
-        .select(
-            F.lit(CONFLICTING_CLIENT).alias("reason"),
-            "findings",
-            F.col("findings").alias("distinct_ids"),
-            F.lit(0).cast("bigint").alias("null_id_findings"),
-        )
+        .select("id", F.lit(CONFLICTING_CLIENT).alias("reason"), F.lit(1).cast("bigint").alias("n"))
     )
-    return rule_summary_counts(per_rule.unionByName(conflicting), labels)
+    return pairs.select("id", F.inline(found)).where("n > 0").unionByName(conflicting)
+
+
+def violations_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Every finding of the seven rules as a row of its own (id, reason), from checked pairs."""
+    return repeat_rows(findings_from_pairs(pairs), "n")
+
+
+def rule_counts_from_pairs(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per rule: findings, distinct non-null ids and null-id findings, from checked pairs.
+
+    ``labels`` holds one ``reason`` row per rule so that a rule that never fires
+    still reports zeros.
+    """
+    counts = findings_from_pairs(pairs).groupBy("reason").agg(
+        F.sum("n").alias("findings"),
+        F.count_distinct("id").alias("distinct_ids"),
+        F.sum(F.when(F.col("id").isNull(), F.col("n"))).alias("null_id_findings"),
+    )
+    return rule_summary_counts(counts, labels)
 
 
 def rule_summary_counts(counts: DataFrame, labels: DataFrame) -> DataFrame:

@@ -61,14 +61,6 @@ def non_positive_value(orders: DataFrame) -> DataFrame:
     return row_rule(orders, NON_POSITIVE_VALUE)
 
 
-def row_rule_findings(orders: DataFrame) -> DataFrame:
-    """All four row rules in one pass over the orders, one row per finding."""
-    labels = F.array(*[F.when(p, F.lit(label)) for label, p in row_rule_predicates().items()])
-    return orders.select(
-        F.col("id"), F.explode(F.filter(labels, lambda x: x.isNotNull())).alias("reason")
-    )
-
-
 def conflicting_client(orders: DataFrame) -> DataFrame:
     """Order ids seen under two or more distinct non-null clients, once each.
 
@@ -102,13 +94,3 @@ def orphans_including_null(orders: DataFrame, clients: DataFrame) -> DataFrame:
     """Variant in which a missing client also counts as an orphan."""
     missing = orders.where(F.col("client_id").isNull())
     return _findings(missing, ORPHAN_CLIENT).unionByName(orphan_client(orders, clients))
-
-
-def violations_long(orders: DataFrame, clients: DataFrame) -> DataFrame:
-    """Every finding of the seven rules, repeats kept."""
-    return (
-        row_rule_findings(orders)
-        .unionByName(conflicting_client(orders))
-        .unionByName(repeated_pair(orders))
-        .unionByName(orphan_client(orders, clients))
-    )

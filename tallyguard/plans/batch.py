@@ -19,7 +19,9 @@ from tallyguard.operators import duplicates as U
 from tallyguard.operators import references as R
 from tallyguard.operators import rules as Q
 from tallyguard.operators import totals as T
+from tallyguard.operators.rule_list import ORDER_RULES, audited_rows, row_rule
 from tallyguard.plans import jobs
+from tallyguard.schemas import NON_POSITIVE_VALUE
 from tallyguard.sources.sinks import roundtrip, write_and_reload
 from tallyguard.sources.tables import read_clients, read_orders
 from tallyguard.workspace import new_run_dir
@@ -85,12 +87,12 @@ def orphans_including_null(spark, folder):
 
 def violations_long(spark, folder):
     """All findings of the seven rules in one list, one row per finding, repeats kept."""
-    return Q.violations_long(*_inputs(spark, folder))
+    return A.violations_from_pairs(A.known_pairs(*_inputs(spark, folder)))
 
 
 def rule_summary(spark, folder):
     """How often each rule fires: findings, distinct ids and null-id findings per rule."""
-    return A.rule_summary(Q.violations_long(*_inputs(spark, folder)), A.rule_label_rows(spark))
+    return A.rule_counts_from_pairs(A.known_pairs(*_inputs(spark, folder)), A.rule_label_rows(spark))
 
 
 # The audit ---------------------------------------------------------------------
@@ -128,6 +130,13 @@ def rejected_order_rows(spark, folder):
     return rejected
 
 
+def audit_with_chosen_rules(spark, folder):
+    """Every order row with the verdict of another rule list: refunds are allowed, and orders
+    above 5000.00 are held back for a check."""
+    rules = [rule for rule in ORDER_RULES if rule.label != NON_POSITIVE_VALUE]
+    return audited_rows(*_inputs(spark, folder), [*rules, row_rule("large_value", "value > 5000")])
+
+
 def rejected_money_by_reason(spark, folder):
     """Per rule, the rejected order rows and money it holds back, all seven rules listed."""
     orders, clients = _inputs(spark, folder)
@@ -232,17 +241,21 @@ def total_statistics(spark, folder):
 
 def total_statistics_exact(spark, folder):
     """Report 3 with exact percentiles: mean, median, P10 and P90 of the client totals."""
-    return D.total_statistics_exact(_totals(*_inputs(spark, folder)))
+    return _totals_and_stats(spark, folder)[1]
 
 
 def statistics_long(spark, folder):
     """The four statistics as (metric, value) rows for dashboards."""
-    return D.statistics_long(D.total_statistics_exact(_totals(*_inputs(spark, folder))))
+    return D.statistics_long(_totals_and_stats(spark, folder)[1])
+
+
+def _stored_totals(spark, folder):
+    # Statistics and segments read the totals several times: store them once.
+    return write_and_reload(_totals(*_inputs(spark, folder)), new_run_dir(spark, "client_totals"))
 
 
 def _totals_and_stats(spark, folder):
-    # The totals feed the statistics and the segment filter: store them once.
-    totals = write_and_reload(_totals(*_inputs(spark, folder)), new_run_dir(spark, "client_totals"))
+    totals = _stored_totals(spark, folder)
     return totals, D.total_statistics_exact(totals)
 
 
@@ -260,12 +273,12 @@ def clients_in_percentile_band(spark, folder):
 
 def clients_above_raw_mean(spark, folder):
     """The early report 4, compared with the unrounded mean."""
-    return D.above_raw_mean(_totals(*_inputs(spark, folder))).orderBy("total_value")
+    return D.above_raw_mean(_stored_totals(spark, folder)).orderBy("total_value")
 
 
 def approx_percentile_band(spark, folder):
     """Report 5 with sketch-based P10 and P90 as the band's ends."""
-    totals = _totals(*_inputs(spark, folder))
+    totals = _stored_totals(spark, folder)
     return D.in_band(totals, D.total_statistics_approx(totals))
 
 

@@ -117,6 +117,16 @@ WITH {RULES_CTE}, {REPORT_CTE}
 SELECT o.id, o.client_id, o.value, r.reasons
 FROM order_book o JOIN report r ON o.id IS NOT DISTINCT FROM r.id"""
 
+AUDIT_WITH_CHOSEN_RULES = f"""
+WITH {RULES_CTE},
+chosen AS (
+  SELECT id, reason FROM violations WHERE reason <> 'non_positive_value'
+  UNION ALL SELECT id, 'large_value' FROM order_book WHERE value > 5000),
+found AS (
+  SELECT id, array_to_string(list_sort(list_distinct(list(reason))), '; ') AS reasons FROM chosen GROUP BY id)
+SELECT o.id, o.client_id, o.value, f.reasons IS NULL AS accepted, f.reasons
+FROM order_book o LEFT JOIN found f ON o.id IS NOT DISTINCT FROM f.id"""
+
 FILTER_COMPLETE_POSITIVE = """
 SELECT id, client_id, value FROM order_book
 WHERE id IS NOT NULL AND client_id IS NOT NULL AND value IS NOT NULL AND value > 0"""

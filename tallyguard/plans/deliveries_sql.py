@@ -227,3 +227,68 @@ SELECT f.business_day, f.arrival_day,
        CAST(sum(v.value) AS DECIMAL(20,2)) AS accepted_value
 FROM order_records r JOIN valid v ON r.id = v.id JOIN files f ON f.file_name = r.file_name
 GROUP BY f.business_day, f.arrival_day"""
+
+CLIENT_DAILY_TOTALS = f"""
+WITH {_BOOKS}, {VALID_CTE}
+SELECT v.client_id,
+       TRY_CAST(NULLIF(regexp_extract(r.file_name, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1), '')
+                AS DATE) AS business_day,
+       CAST(count(*) AS BIGINT) AS order_count, CAST(sum(v.value) AS DECIMAL(20,2)) AS total_value
+FROM valid v JOIN order_records r ON r.id = v.id
+GROUP BY ALL"""
+
+CLIENT_NAME_HISTORY = """
+WITH numbered AS (
+  SELECT file_name, line_no, landed_at, CAST(line AS JSON) AS j
+  FROM client_json WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+), single AS (
+  SELECT CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(j, '$.id') AS BIGINT) END AS id,
+         json_extract_string(j, '$.name') AS name, landed_at,
+         row_number() OVER (ORDER BY landed_at, file_name, line_no) AS place
+  FROM numbered
+), last AS (
+  SELECT * FROM single WHERE id IS NOT NULL
+  QUALIFY place = max(place) OVER (PARTITION BY id, landed_at)
+), changed AS (
+  SELECT *, name IS DISTINCT FROM lag(name) OVER w OR row_number() OVER w = 1 AS starts
+  FROM last WINDOW w AS (PARTITION BY id ORDER BY landed_at)
+)
+SELECT id AS client_id, name, landed_at AS valid_from,
+       lead(landed_at) OVER (PARTITION BY id ORDER BY landed_at) AS valid_to
+FROM changed WHERE starts"""
+
+RESENT_FILE_IMPACT = f"""
+WITH {_BOOKS}, {VALID_CTE},
+kept AS (
+  SELECT *, count(*) OVER (PARTITION BY id) AS rows
+  FROM order_records WHERE id IS NOT NULL AND NOT ends_with(file_name, '-resent.jsonl')),
+lost AS (
+  SELECT id, value FROM kept
+  WHERE rows = 1 AND value > 0 AND client_id IN (SELECT id FROM client_book WHERE id IS NOT NULL)
+    AND id NOT IN (SELECT id FROM valid)),
+files AS (
+  SELECT file_name, list(line ORDER BY line_no) AS lines, list(line_no ORDER BY line_no) AS numbers
+  FROM order_json GROUP BY file_name)
+SELECT f.file_name,
+       coalesce(f.lines = o.lines AND f.numbers = o.numbers, false) AS exact_copy,
+       CAST(count(l.id) AS BIGINT) AS lost_orders,
+       CAST(coalesce(sum(l.value), 0) AS DECIMAL(20,2)) AS lost_value
+FROM files f
+LEFT JOIN files o ON o.file_name = replace(f.file_name, '-resent.jsonl', '.jsonl')
+LEFT JOIN (SELECT DISTINCT file_name, id FROM order_records) r ON r.file_name = f.file_name
+LEFT JOIN lost l ON l.id = r.id
+WHERE ends_with(f.file_name, '-resent.jsonl')
+GROUP BY ALL"""
+
+#: The rows of the five reports with the sum of their client totals.
+REPORT_SUMS_FROM_JSON = f"""
+WITH {_BOOKS}, {RULES_CTE}, {REPORT_CTE}, {STATS_CTE},
+sums AS (
+  SELECT 'quality_report' AS report, count(*) AS row_count, NULL AS value_sum FROM report
+  UNION ALL SELECT 'client_totals', count(*), sum(total_value) FROM ct
+  UNION ALL SELECT 'total_statistics_exact', count(*), NULL FROM stats
+  UNION ALL SELECT 'clients_above_mean', count(*), sum(total_value) FROM ct, stats WHERE total_value > mean_value
+  UNION ALL SELECT 'clients_in_percentile_band', count(*), sum(total_value)
+    FROM ct, stats WHERE total_value BETWEEN p10 AND p90)
+SELECT report, CAST(row_count AS BIGINT) AS row_count, CAST(value_sum AS DECIMAL(20,2)) AS value_sum FROM sums"""

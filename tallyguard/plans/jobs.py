@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from tallyguard.operators import audit as A
 from tallyguard.operators import distribution as D
 from tallyguard.operators import totals as TT
+from tallyguard.schemas import MONEY_TOTAL_TYPE
 from tallyguard.sources import json_lines as J
 from tallyguard.sources.sinks import write_and_reload, write_table
 
@@ -43,7 +44,12 @@ def _row_counts(tables: dict[str, DataFrame], name_col: str) -> DataFrame:
 
 
 def five_reports(orders: DataFrame, clients: DataFrame, out_dir: str) -> DataFrame:
-    """Compute and write the five reports once; return (report, row_count) per report.
+    """Compute and write the five reports once; return (report, row_count) per report."""
+    return _row_counts(write_five_reports(A.id_summary(orders, clients), clients, out_dir), "report")
+
+
+def write_five_reports(audit: DataFrame, clients: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Write the five reports from the per-id audit of the orders; return them as written.
 
     1. quality_report: every rejected order id with its reasons.
     2. client_totals: per client record, accepted-order count and total.
@@ -53,8 +59,7 @@ def five_reports(orders: DataFrame, clients: DataFrame, out_dir: str) -> DataFra
     Tables are written unsorted; ``sort_report``, ``sort_totals`` and
     ``sort_segment`` give their presentation order when read.
     """
-    summary = write_and_reload(A.id_summary(orders, clients), f"{out_dir}/audit_by_id")
-    written = {}
+    summary = write_and_reload(audit, f"{out_dir}/audit_by_id")
     write_table(A.quality_report(summary), f"{out_dir}/quality_report")
     totals = write_and_reload(
         TT.client_totals(A.valid_orders(summary), clients), f"{out_dir}/client_totals"
@@ -64,10 +69,18 @@ def five_reports(orders: DataFrame, clients: DataFrame, out_dir: str) -> DataFra
     )
     write_table(D.above_mean(totals, stats), f"{out_dir}/clients_above_mean")
     write_table(D.in_band(totals, stats), f"{out_dir}/clients_in_percentile_band")
-    spark = orders.sparkSession
-    for name in FIVE_REPORTS:
-        written[name] = spark.read.parquet(f"{out_dir}/{name}")
-    return _row_counts(written, "report")
+    return {name: audit.sparkSession.read.parquet(f"{out_dir}/{name}") for name in FIVE_REPORTS}
+
+
+def report_sums(reports: dict[str, DataFrame]) -> DataFrame:
+    """Per written report its row_count and value_sum, the sum of total_value where it has one."""
+    def summed(name: str, report: DataFrame) -> DataFrame:
+        total = F.sum("total_value") if "total_value" in report.columns else F.lit(None)
+        return report.agg(F.count("*").alias("row_count"), total.cast(MONEY_TOTAL_TYPE).alias("value_sum")).select(
+            F.lit(name).alias("report"), "row_count", "value_sum"
+        )
+
+    return reduce(DataFrame.unionByName, [summed(*item) for item in reports.items()])
 
 
 def split_accepted_and_rejected(

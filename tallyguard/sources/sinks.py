@@ -45,10 +45,6 @@ def write_and_reload(df: DataFrame, path: str, fmt: str = "parquet") -> DataFram
 
 
 def roundtrip(df: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Write ``df`` to ``folder`` as Parquet and as JSON Lines; read both copies back."""
-    out = {}
-    for fmt in FORMATS:
-        path = f"{folder}/{fmt}"
-        write_table(df, path, fmt)
-        out[fmt] = read_back(df.sparkSession, path, df.schema, fmt)
-    return out
+    """Write ``df`` to ``folder`` as Parquet and, from that copy, as JSON Lines; read both back."""
+    stored = write_and_reload(df, f"{folder}/parquet")
+    return {"parquet": stored, "json": write_and_reload(stored, f"{folder}/json", "json")}

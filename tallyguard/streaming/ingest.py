@@ -27,7 +27,7 @@ def _batch_writer(schema: T.StructType, out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # A micro-batch holds at most ``files_per_trigger`` files, so keeping
         # its parsed lines for the two writes is bounded by the trigger size.
-        parsed = J.parse_lines(batch, schema).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = J.parse_lines(batch, schema, check_fields=True).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             J.outcomes(parsed, schema).write.mode("overwrite").partitionBy("kind").parquet(
                 f"{out_dir}/batch_id={batch_id}"

@@ -37,4 +37,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the shared folder."""
-    return f"{shared_dir(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_dir(spark)}/runs/{fresh_name(job)}"
+
+
+def fresh_name(start: str) -> str:
+    """``start`` with an ending that no other name has."""
+    return f"{start}-{uuid.uuid4().hex[:12]}"

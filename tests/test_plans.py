@@ -59,7 +59,7 @@ def test_line_parsing_is_not_pushed_into_the_scan(spark, data_root):
     from tallyguard.sources.tables import read_lines
 
     lines = read_lines(spark, f"{data_root}/sf0.001", "order_json")
-    parsed = J.parse_lines(lines, ORDER_SCHEMA)
+    parsed = J.parse_lines(lines, ORDER_SCHEMA, check_fields=True)
     for df in (J.records(parsed, ORDER_SCHEMA), J.problems(parsed)):
         scan_lines = [line for line in _plan(df).splitlines() if "FileScan" in line]
         assert scan_lines and not any("from_json" in line for line in scan_lines)

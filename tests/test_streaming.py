@@ -3,14 +3,20 @@
 The delivered lines below are made up for the test.
 """
 
+import os
 import tempfile
 from decimal import Decimal as D
 
+import pytest
+from pyspark.errors import StreamingQueryException
 
+from tallyguard.functions.rows import repeat_rows
 from tallyguard.operators import audit as A
 from tallyguard.schemas import CLIENT_SCHEMA, LINE_SCHEMA, ORDER_SCHEMA
 from tallyguard.sources import json_lines as J
+from tallyguard.sources.json_files import stream_files
 from tallyguard.streaming import ingest, live_reports
+from tallyguard.streaming.publishing import Publisher, read_published
 from tallyguard.streaming.sources import line_stream
 from tests.conftest import multiset, rows_of
 
@@ -47,7 +53,7 @@ def test_ingest_resumes_after_restart_without_loss_or_repeats(spark):
     assert ingest.quarantined(spark, out, ORDER_SCHEMA).count() == 1
     summaries = multiset(rows_of(ingest.file_summaries(spark, out).select(
         "file_name", "lines", "empty_lines", "records", "not_json_lines", "bad_field_lines")))
-    expected = multiset(rows_of(J.file_summary(J.parse_lines(_all_lines(spark), ORDER_SCHEMA)).select(
+    expected = multiset(rows_of(J.file_summary(J.parse_lines(_all_lines(spark), ORDER_SCHEMA, check_fields=True)).select(
         "file_name", "lines", "empty_lines", "records", "not_json_lines", "bad_field_lines")))
     assert summaries == expected
 
@@ -76,16 +82,72 @@ def test_live_report_withdraws_orders_repeated_later(spark):
     assert keyed == {10: (1, D("1.00")), 11: (1, D("75.00"))}
 
 
-def test_keyed_totals_versions_order_numerically(spark):
-    out = tempfile.mkdtemp(prefix="versions-test-")
-    schema = "client_id bigint, order_count bigint, total_value decimal(20,2), records bigint"
-    for version, count in ((2, 1), (10, 5), (9, 3)):
-        spark.createDataFrame([(1, count, D("1.00"), 1)], schema).write.parquet(
-            f"{out}/{live_reports.KEYED_TOTALS}/v={version}"
-        )
-    assert live_reports.keyed_totals(spark, out).first().order_count == 5
-    assert live_reports.keyed_totals(spark, out, before=10).first().order_count == 3
-    assert live_reports.keyed_totals(spark, out, before=2) is None
+def _names(spark, out):
+    table = read_published(spark, out, "names")
+    return table and {r.name for r in table.collect()}
+
+
+def test_the_highest_complete_version_is_current(spark, tmp_path):
+    out = str(tmp_path / "out")
+    publisher, folders = Publisher(out), {}
+    assert _names(spark, out) is None
+    for version in (2, 10, 9):
+        folders[version] = publisher.new_folder(version)
+        spark.createDataFrame([(f"v{version}",)], "name string").write.parquet(f"{folders[version]}/names")
+        before = _names(spark, out)
+        publisher.publish(spark, version, folders[version])
+        assert before == {2: None, 10: {"v2"}, 9: {"v10"}}[version]
+    assert _names(spark, out) == {"v10"}
+    assert not os.path.exists(folders[2]) and os.path.exists(folders[10])
+
+
+def test_a_run_that_breaks_off_leaves_the_last_reports_and_is_repeated(spark, tmp_path, monkeypatch):
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    folders = {kind: tmp_path / kind for kind in ("orders", "clients")}
+
+    def deliver(kind, name, text):
+        folders[kind].mkdir(exist_ok=True)
+        (folders[kind] / name).write_text(text)
+
+    def run():
+        streams = [stream_files(spark, str(folders[kind]), files_per_trigger=1) for kind in folders]
+        live_reports.start_live_five_reports(*streams, out, ckpt).awaitTermination()
+
+    def totals():
+        return {r.client_name: (r.order_count, r.total_value) for r in live_reports.published(spark, out, "client_totals").collect()}
+
+    def rejected():
+        return {r.id: r.reasons for r in live_reports.published(spark, out, "quality_report").collect()}
+
+    deliver("orders", "a", '{"id":1,"client_id":10,"value":5}\n{"id":2,"client_id":11,"value":7}\n')
+    deliver("clients", "a", '{"id":10,"name":"Ana"}\n{"id":10,"name":"Ana"}\n')
+    run()
+    assert totals() == {"Ana": (1, D("5.00"))} and rejected() == {2: "orphan_client"}
+    assert live_reports.published(spark, out, "client_totals").count() == 2
+
+    # A later file repeats order 1, another brings client 11.  The first try ends between two writes.
+    deliver("orders", "b", '{"id":1,"client_id":10,"value":5}\n')
+    deliver("clients", "b", '{"id":11,"name":"Bo"}\n')
+    whole = live_reports.write_five_reports
+
+    def broken(audit, clients, folder):
+        audit.write.parquet(f"{folder}/client_totals")
+        raise OSError("made up for the test")
+
+    monkeypatch.setattr(live_reports, "write_five_reports", broken)
+    with pytest.raises(StreamingQueryException):
+        run()
+    assert totals() == {"Ana": (1, D("5.00"))} and rejected() == {2: "orphan_client"}
+    monkeypatch.setattr(live_reports, "write_five_reports", whole)
+    run()
+    assert totals() == {"Ana": (0, D("0.00")), "Bo": (1, D("7.00"))} and rejected() == {1: "repeated_pair"}
+
+
+def test_rows_are_repeated_in_bounded_lists(spark):
+    counts = {"a": 0, "b": 1, "c": 4096, "d": 10_000}
+    rows = spark.createDataFrame(list(counts.items()), "name string, n long")
+    got = {r.name: r["count"] for r in repeat_rows(rows, "n").groupBy("name").count().collect()}
+    assert got == {k: n for k, n in counts.items() if n}
 
 
 def test_merge_keyed_replaces_changed_and_adds_new(spark):
