@@ -264,7 +264,7 @@ def _matches(texts: list[bytes], index: GramIndex) -> list[tuple]:
     alone = keys[np.minimum(before, len(keys) - 1)] != keys - 1
     starts = np.concatenate([keys, keys[alone] - 1])
     held = np.concatenate([counts + following, counts[alone]])
-    found: dict[tuple, tuple] = {}
+    found = defaultdict(list)
     for key in np.sort(starts[held >= index.needed[starts // width]]):
         which, band = divmod(int(key), width)
         pattern, allowed = index.texts[which], int(index.edits[which])
@@ -279,11 +279,11 @@ def _matches(texts: list[bytes], index: GramIndex) -> list[tuple]:
         if match:
             start, end, edits = match
             start, end = low + start - int(bounds[doc]), low + end - int(bounds[doc])
-            # Neighbouring bands find the same passage.
-            last = found.get((doc, which, start // len(pattern))) or found.get((doc, which, start // len(pattern) - 1))
-            if last is None or last[3] <= start:
-                found[doc, which, start // len(pattern)] = (doc, which, start, end, edits)
-    return list(found.values())
+            # Neighbouring bands find the same passage; copies side by side begin further apart.
+            last = found[doc, which][-1:]
+            if not last or abs(start - last[0][2]) > len(pattern) // 2:
+                found[doc, which].append((doc, which, start, end, edits))
+    return [passage for passages in found.values() for passage in passages]
 
 
 def align(pattern: bytes, text: bytes, allowed: int) -> tuple[int, int, int] | None:

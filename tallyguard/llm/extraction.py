@@ -28,6 +28,11 @@ DROPPED_NAMES = set(
     "gdpr notice popup modal overlay newsletter subscribe signup login search share sharing social related "
     "recommended widget pagination pager comment comments commentlist disqus reply replies respond".split()
 )
+#: Words that say nothing of what an element holds, so that "ad-box" names an advert.
+BOX_NAMES = set(
+    "area bar block bottom box btn button col column container content fixed form group inner item items left "
+    "link links list main outer panel right section site sticky text title top unit widget wrap wrapper".split()
+)
 COMMENT_NAMES = {"comment", "comments", "reply"}
 #: Readers may write more than the author, so these rarely name a wrapper.
 READER_NAMES = COMMENT_NAMES | {"commentlist", "disqus", "replies", "respond"}
@@ -52,6 +57,7 @@ class _Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.tag, self.parent, self.last, self.dropped = ["#page"], [0], [0], [False]
+        self.in_article = [False]
         self.named: dict[int, float] = {}  # surroundings, unless they hold more than this share of the text
         self.runs: list[tuple[int, str | None]] = []  # (element, text), None where a block begins or ends
         self.open = [0]
@@ -65,6 +71,7 @@ class _Page(HTMLParser):
         self.tag.append(tag)
         self.parent.append(self.open[-1])
         self.last.append(node)
+        self.in_article.append(self.in_article[self.open[-1]] or tag == "article")
         self.dropped.append(self.dropped[self.open[-1]] or self._surrounds(tag, attrs))
         names = self._names(tag, attrs)
         if tag == "form" or names:
@@ -135,19 +142,33 @@ class _Page(HTMLParser):
         if tag in DROPPED:
             return True
         if tag == "header":
-            return not any(self.tag[node] == "article" for node in self.open)
+            return not self.in_article[-1]
         if tag in WHOLE_PAGE or not attrs:
             return False
         given = dict(attrs)
         return "hidden" in given or (given.get("role") or "").lower() in DROPPED_ROLES
 
     def _names(self, tag, attrs) -> set[str]:
-        """The words in class and id that name surroundings."""
-        if tag in WHOLE_PAGE or not attrs:
+        """The words in class and id that name surroundings.
+
+        A name such as "related-work" says what the text is about, so a name
+        counts only if all its words are known.  Headings are never judged by it,
+        and within an article, where ids often repeat a heading, only classes
+        and comments are.
+        """
+        if tag in WHOLE_PAGE or tag in HEADINGS or not attrs:
             return set()
         given = dict(attrs)
-        names = set(re.findall("[a-z]+", f"{given.get('class') or ''} {given.get('id') or ''}".lower()))
-        return names & (COMMENT_NAMES if tag == "article" else DROPPED_NAMES)
+        found = set()
+        for key in ("class", "id"):
+            known = COMMENT_NAMES if tag == "article" else DROPPED_NAMES
+            if key == "id" and self.in_article[-1]:
+                known = known & READER_NAMES
+            for name in (given.get(key) or "").lower().split():
+                words = set(re.findall("[a-z]+", name))
+                if words <= known | BOX_NAMES:
+                    found |= words & known
+        return found
 
 
 def main_text(html: str | None) -> str:
@@ -155,8 +176,8 @@ def main_text(html: str | None) -> str:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
     and reader comments are left out, but not a form or an element named like
-    them that wraps the article or most of the text.  Every other element gets a density: its
-    characters per tag, lowered by the share that stands in links.  The element
+    them that wraps the article or most of the text.  Every other element gets a
+    density: its characters per tag, lowered by the share that stands in links.  The element
     whose children's densities sum highest holds the article.  Elements outside
     it are kept too if they are at least as dense as the least dense element
     from the article up to the body, and so are headings right before kept text.
@@ -216,16 +237,17 @@ def _article(page: _Page) -> list[bool]:
     while path[-1] not in (0, body):
         path.append(page.parent[path[-1]])
     threshold = min((densities[n] for n in path[:-1]), default=0.0)
+    # An enclosing element is the article if more dense text stands beside the part found.
+    on_path = set(path)
+    beside = {page.parent[n] for n in range(1, count) if densities[n] >= threshold and n not in on_path}
     for node in path[1:-1]:
-        # An enclosing element is the article if more dense text stands beside the part found.
-        beside = (n for n in range(node + 1, page.last[node] + 1) if page.parent[n] == node and n not in path)
-        if page.tag[node] in ("article", "main") or any(densities[n] >= threshold for n in beside):
+        if page.tag[node] in ("article", "main") or node in beside:
             best = node
 
     kept = [best <= n <= page.last[best] for n in range(count)]
     threshold = min(densities[n] for n in path)
     for node in range(body + 1, count):
-        if node not in path and densities[node] >= max(threshold, 1.0):
+        if not kept[node] and node not in on_path and densities[node] >= max(threshold, 1.0):
             kept[node : page.last[node] + 1] = [True] * (page.last[node] + 1 - node)
     for node in range(count - 1, body, -1):
         after = page.last[node] + 1

@@ -21,7 +21,9 @@ OPEN_WINDOWS = 64
 MOST_PADDING = 16
 BATCH_ROWS = 2_000
 BATCH_WORDS = 20_000
-KNOWN_WORDS = 200_000
+JOINED_WORDS = 500
+MARKS = frozenset(",.;:!?")
+KNOWN_WORDS = 300_000
 
 PIECES = pa.schema(
     [
@@ -111,21 +113,50 @@ def pack_documents(
 
 
 class WordEncoder:
-    """Token ids of single words, as bytes; remembers the last words it met."""
+    """Token ids of single words, as bytes; remembers the words it met lately."""
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        vocabulary = self.tokenizer.get_vocab()
+        #: Which ids end a run of letters, in vocabularies that mark them.
+        self.closing = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+        self.closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, words: list[str]) -> list[bytes]:
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        new = [w for w in words if w not in self.known]
-        for i in range(0, len(new), BATCH_WORDS):  # encodings take far more memory than their ids
-            some = new[i : i + BATCH_WORDS]
+        if len(self.known) > KNOWN_WORDS:  # words in use move on from the older ones
+            self.known, self.older = {}, self.known
+        fresh = [w for w in words if w not in self.known]
+        self.known.update((w, self.older[w]) for w in fresh if w in self.older)
+        new = [w for w in fresh if w not in self.older]
+        plain = [(w, runs) for w in new if (runs := self._runs(w))]
+        for i in range(0, len(plain), JOINED_WORDS):
+            self._encode_together(*zip(*plain[i : i + JOINED_WORDS]))
+        self._encode_each([w for w in new if w not in self.known])
+        return [self.known[w] for w in words]
+
+    @staticmethod
+    def _runs(word: str) -> int:
+        """1 for a word of letters, 2 if one mark follows them, 0 for all other words."""
+        if word.isalpha():
+            return 1
+        return 2 if word[-1] in MARKS and word[:-1].isalpha() else 0
+
+    def _encode_together(self, words: tuple[str, ...], runs: tuple[int, ...]) -> None:
+        """Encode words as one text, which is faster, if the ends of their runs tell them apart."""
+        encoded = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoded[0].ids, "<u4")
+        ends, last = np.flatnonzero(self.closing[ids]) + 1, np.cumsum(runs)
+        if len(ends) == last[-1] and ends[-1] == len(ids):
+            data, ends = ids.tobytes(), (4 * ends[last - 1]).tolist()
+            self.known.update((w, data[a:b]) for w, a, b in zip(words, [0, *ends], ends))
+
+    def _encode_each(self, words: list[str]) -> None:
+        for i in range(0, len(words), BATCH_WORDS):  # encodings take far more memory than their ids
+            some = words[i : i + BATCH_WORDS]
             encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
             self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, encoded))
-        return [self.known[w] for w in words]
 
 
 @lru_cache(maxsize=1)

@@ -117,7 +117,6 @@ def fit(labelled: DataFrame, *, to_shared: float = 0.2, to_sphere: float = 0.02)
     """Fit to all rows of ``labelled`` (label 0 or 1, statistics); rows with nulls are left out.
 
     Tasks add up the moments of their rows, so only one small matrix for each
-    class reaches the driver.  A class without rows makes the fit fail.
     """
 
     def moments(batches):
@@ -147,7 +146,8 @@ def fit(labelled: DataFrame, *, to_shared: float = 0.2, to_sphere: float = 0.02)
     products = products.reshape(2, width, width)
     counts = products[:, 0, 0]
     if not counts.all():
-        raise ValueError("both labels are needed to fit the discriminant")
+        same = np.zeros((2, len(STATISTICS)))
+        return Discriminant(same, np.zeros((2, *[len(STATISTICS)] * 2)), np.log((counts + 1) / (counts.sum() + 2)))
     means = products[:, 0, 1:] / counts[:, None]
     within = products[:, 1:, 1:] / counts[:, None, None] - np.einsum("ki,kj->kij", means, means)
     shared = np.tensordot(counts, within, 1) / counts.sum()

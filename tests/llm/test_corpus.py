@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 from tallyguard.llm import (
     contamination,
     extraction,
+    jobs,
     language_model,
     near_copies,
     neighbours,
@@ -267,9 +269,87 @@ def test_quality_separates_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in scored)
 
 
-def test_stages_keep_columns(spark, data_root):
+def test_pipeline_packs_documents(spark, data_root):
     import corpus_pipeline
 
     pieces = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert pieces.count() > 0
     assert pieces.where("length <> octet_length(ids) / 4").count() == 0
+
+
+@pytest.fixture
+def corpus(spark, tmp_path):
+    """Documents with nulls, repeated rows, a repeated id and columns that stages might use themselves."""
+    good = [sentence(i, 60) for i in range(40)]
+    poor = ["!! ".join(sentence(100 + i, 60).upper().split()) for i in range(40)]
+    rows = [(i, text) for i, text in enumerate(good + poor)]
+    rows += [(0, good[0]), (0, sentence(900, 60)), (500, good[1] + " more"), (None, good[2]), (501, None), (502, "")]
+    rows += [(503, f"{sentence(901, 30)} {sentence(902, 20)} {sentence(903, 30)}")]
+    docs = spark.createDataFrame([(*row, "x", 7) for row in rows], "doc_id long, text string, label string, node int")
+    labels = spark.createDataFrame([(i, int(i < 40)) for i in range(80)], "doc_id long, quality int")
+    items = spark.createDataFrame([(1, sentence(902, 20)), (2, None)], "item_id long, text string")
+    for name, table in (("documents", docs), ("labels", labels), ("benchmark", items)):
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    return str(tmp_path)
+
+
+def test_each_stage_on_odd_documents(spark, corpus):
+    import corpus_pipeline
+
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    kept = {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, corpus)
+        assert left.schema == docs.schema
+        kept[name] = Counter((r.doc_id, r.text) for r in left.collect())
+    everything = Counter((r.doc_id, r.text) for r in docs.collect())
+    assert {i for i, _ in everything - kept["quality"] if i is not None} >= set(range(40, 80))
+    assert all((i, sentence(i, 60)) in kept["quality"] for i in range(40))
+
+    # One of each group of copies stays, and no text is lost for sharing an id.
+    gone = everything - kept["near copies"]
+    assert sum(gone.values()) == 3
+    left = {text for _, text in kept["near copies"]}
+    assert {sentence(0, 60), sentence(2, 60), sentence(900, 60), None, ""} <= left
+    assert len({sentence(1, 60), sentence(1, 60) + " more"} & left) == 1
+
+    assert {i for i, _ in everything - kept["benchmark leaks"]} == {503}
+
+
+def test_stages_on_empty_tables(spark, corpus, tmp_path):
+    import corpus_pipeline
+
+    empty = f"{tmp_path}/empty"
+    for name in ("documents", "labels", "benchmark"):
+        spark.read.parquet(f"{corpus}/{name}.parquet").limit(0).write.parquet(f"{empty}/{name}.parquet")
+    assert corpus_pipeline.run(spark, empty).count() == 0
+    assert jobs.document_quality(spark, empty).count() == 0
+
+
+def test_copies_side_by_side_are_all_found(spark):
+    item = sentence(50, 14)
+    short = item[:30] + item[34:]
+    docs = spark.createDataFrame([(1, " ".join([short] * 3)), (2, " ".join([item] * 2))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = Counter(r.doc_id for r in contamination.find_passages(docs, benchmark).collect())
+    assert found == {1: 3, 2: 2}
+
+
+@pytest.mark.parametrize("part, kept", [
+    ("<section id=related-work><p>{}</p></section>", True),
+    ("<h2 id=search>{}</h2>", True),
+    ("<p class=notice-period>{}</p>", True),
+    ("<div class=ad-box><p>{}</p></div>", False),
+    ("<div id=comments><p>{}</p></div>", False),
+])
+def test_names_that_say_what_a_text_is_about_drop_nothing(part, kept):
+    before, part_text, after = sentence(1, 60), sentence(2, 20), sentence(3, 60)
+    page = f"<body><article><p>{before}</p>{part.format(part_text)}<p>{after}</p></article></body>"
+    assert extraction.main_text(page) == " ".join([before, *[part_text] * kept, after])
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    text = sentence(1, 60)
+    started = time.process_time()
+    assert extraction.main_text(f"<body>{'<div>' * 30_000}{text}{'</div>' * 30_000}</body>") == text
+    assert time.process_time() - started < 5
