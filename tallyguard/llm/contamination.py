@@ -20,15 +20,15 @@ from tallyguard.llm.words import slices, spans
 Q = 8  # bytes of a gram, so that one fits a machine word
 SLICE_BYTES = 4 << 20
 BLOCK_BYTES = 4 << 20
-#: Long items are also searched in pieces, so that any copied run of PIECE_BYTES + PIECE_STEP holds one.
-PIECE_BYTES = 160
-PIECE_STEP = 80
+#: Items are also searched in pieces of a third of their length, within these bounds.
+LEAST_PIECE = 48
+MOST_PIECE = 160
 BLANKS = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 FOUND = "doc_id long, item_id long, start long, end long, edits long"
 
 
 def find_passages(
-    docs: DataFrame, benchmark: DataFrame, *, most_edits: float = 0.1, least_bytes: int = 40
+    docs: DataFrame, benchmark: DataFrame, *, most_edits: float = 0.1, least_bytes: int = 2 * Q
 ) -> DataFrame:
     """Where documents contain a benchmark text or a long part of it, give or take a few edits.
 
@@ -40,8 +40,10 @@ def find_passages(
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  Returns
     doc_id, item_id, start and end (in characters) and edits, one row for each
-    passage.  Of items above ``PIECE_BYTES`` copied parts count too.  Items below
-    ``least_bytes`` must be there exactly and as whole words.  Null and blank
+    passage.  Copied parts of an item count too: half of it, or 240 bytes of a
+    long one, always hold one of the overlapping pieces that are searched like
+    items of their own, with slightly fewer edits.  Items below ``least_bytes``, too short to share a gram
+    after an edit, must be there exactly and as whole words.  Null and blank
     texts are left out; repeated rows and null ids count like others.  The
     benchmark is broadcast in blocks of about ``BLOCK_BYTES``, one pass each.
     """
@@ -56,7 +58,7 @@ def find_passages(
 
 
 def without_passages(
-    docs: DataFrame, benchmark: DataFrame, *, most_edits: float = 0.1, least_bytes: int = 40
+    docs: DataFrame, benchmark: DataFrame, *, most_edits: float = 0.1, least_bytes: int = 2 * Q
 ) -> DataFrame:
     """The rows of ``docs`` in which ``find_passages`` finds nothing, with all their columns."""
     for index in _indexes(benchmark, most_edits, least_bytes):
@@ -119,15 +121,13 @@ class GramIndex:
         for i in range(len(texts), len(folded)):
             if folded[i].strip():
                 short[folded[i].strip()].append(i)
-        pieces = [
-            (i, min(start, len(t) - PIECE_BYTES))
-            for i, t in enumerate(texts)
-            if len(t) > PIECE_BYTES
-            for start in range(0, len(t) - PIECE_BYTES + PIECE_STEP, PIECE_STEP)
-        ]
-        texts += [texts[i][start : start + PIECE_BYTES] for i, start in pieces]
+        pieces = [(i, start) for i, t in enumerate(texts) for start in _piece_starts(len(t))]
+        texts += [texts[i][start : start + _piece_size(len(texts[i]))] for i, start in pieces]
         sizes = np.array([len(t) for t in texts], dtype=np.int64)
         edits = np.minimum((sizes * most_edits).astype(np.int64), (sizes - Q) // Q)
+        # A piece keeps a quarter of its grams at least, as less would tell it from little else.
+        part = np.arange(len(texts)) >= len(texts) - len(pieces)
+        edits[part] = np.minimum(edits, 3 * (sizes - Q + 1) // (4 * Q))[part]
         parts = [_grams(t) for t in texts]
         grams = np.concatenate([np.zeros(0, np.uint64), *parts])
         lengths = np.array([len(p) for p in parts], dtype=np.int64)
@@ -150,6 +150,16 @@ class GramIndex:
         )
 
 
+def _piece_size(size: int) -> int:
+    return min(max(size // 3, LEAST_PIECE), MOST_PIECE)
+
+
+def _piece_starts(size: int) -> list[int]:
+    """Where the pieces of an item begin: each halfway through the last one, up to the item's end."""
+    piece = _piece_size(size)
+    return [min(start, size - piece) for start in range(0, size - piece + piece // 2, piece // 2)] if size > piece else []
+
+
 def _folded(texts: pa.Array) -> list[bytes]:
     """Lower-cased character by character, so that characters keep their places."""
     return [t.translate(BLANKS) for t in pc.utf8_lower(texts).cast(pa.binary()).to_pylist()]
@@ -186,7 +196,7 @@ def _passages(texts: list[bytes], index: GramIndex) -> list[tuple]:
             whole[doc, which].append((start, end))
         else:
             item, place = index.pieces[which - items]
-            parts[doc, item].append((start, end, place, place + PIECE_BYTES, edits))
+            parts[doc, item].append((start, end, place, place + len(index.texts[which]), edits))
     for (doc, item), hits in parts.items():
         runs: list[tuple] = []
         for hit in sorted(hits):
@@ -264,7 +274,7 @@ def _matches(texts: list[bytes], index: GramIndex) -> list[tuple]:
     alone = keys[np.minimum(before, len(keys) - 1)] != keys - 1
     starts = np.concatenate([keys, keys[alone] - 1])
     held = np.concatenate([counts + following, counts[alone]])
-    found = defaultdict(list)
+    found, items = defaultdict(list), len(index.texts) - len(index.pieces)
     for key in np.sort(starts[held >= index.needed[starts // width]]):
         which, band = divmod(int(key), width)
         pattern, allowed = index.texts[which], int(index.edits[which])
@@ -273,9 +283,14 @@ def _matches(texts: list[bytes], index: GramIndex) -> list[tuple]:
         doc = int(np.searchsorted(bounds, middle, side="right")) - 1
         low, high = max(first, int(bounds[doc])), int(bounds[doc + 1]) - 1
         region = data[low : min(high, first + 2 * (allowed + 1) + len(pattern) + allowed)]
+        if which >= items:
+            # Where the whole item was found, its pieces add nothing.
+            item, place = index.pieces[which - items]
+            around = low - int(bounds[doc]), low - int(bounds[doc]) + len(region)
+            if any(around[0] < end and start < around[1] for _, _, start, end, _ in found.get((doc, item), ())):
+                continue
         # Repeated words give many hits for few grams, so the grams themselves are counted too.
-        kept = np.isin(_grams(pattern), _grams(region)).sum()
-        match = align(pattern, region, allowed) if kept >= index.needed[which] else None
+        match = align(pattern, region, allowed) if _shared(pattern, region) >= index.needed[which] else None
         if match:
             start, end, edits = match
             start, end = low + start - int(bounds[doc]), low + end - int(bounds[doc])
@@ -286,6 +301,12 @@ def _matches(texts: list[bytes], index: GramIndex) -> list[tuple]:
     return [passage for passages in found.values() for passage in passages]
 
 
+def _shared(pattern: bytes, region: bytes) -> int:
+    """How many grams of the pattern the region has too."""
+    there = {region[i : i + Q] for i in range(len(region) - Q + 1)}
+    return sum(pattern[i : i + Q] in there for i in range(len(pattern) - Q + 1))
+
+
 def align(pattern: bytes, text: bytes, allowed: int) -> tuple[int, int, int] | None:
     """Where ``text`` holds the pattern with the fewest edits: start, end and edits.
 

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyguard.llm import (
@@ -326,6 +327,35 @@ def test_stages_on_empty_tables(spark, corpus, tmp_path):
     assert jobs.document_quality(spark, empty).count() == 0
 
 
+def test_half_of_an_item_of_any_length_is_found(spark):
+    items = {size: sentence(size, 200)[:size] for size in (100, 150, 300, 900)}
+    docs = []
+    for size, item in items.items():
+        half = max(size // 2, 72)
+        docs += [(size + at % 50, size, f"{sentence(at, 30)} {item[at : at + half]} {sentence(at + 1, 30)}")
+                 for at in range(0, size - half, 7)]
+    docs = spark.createDataFrame([(i, *row[1:]) for i, row in enumerate(docs)], "doc_id long, size long, text string")
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = contamination.find_passages(docs, benchmark).select("doc_id", F.col("item_id").alias("size")).distinct()
+    assert sorted(map(tuple, found.collect())) == sorted((r.doc_id, r.size) for r in docs.collect())
+
+
+@pytest.mark.parametrize("size, edits", [(20, 1), (60, 6), (150, 15)])
+def test_edited_items_are_found_like_by_a_plain_edit_distance(spark, size, edits):
+    draw = np.random.default_rng(size)
+    item, docs = sentence(size, 40)[:size], []
+    for i in range(40):
+        text = list(item)
+        for at in draw.choice(size, draw.integers(0, 2 * edits), replace=False):
+            text[at] = draw.choice(["", "#", text[at] + "#"])
+        docs.append((i, "".join(text)))
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    whole = {r.doc_id for r in docs.where(F.levenshtein("text", F.lit(item)) <= min(edits, (size - 8) // 8)).collect()}
+    found = {r.doc_id for r in contamination.find_passages(docs, benchmark).collect()}
+    assert whole <= found and whole
+
+
 def test_copies_side_by_side_are_all_found(spark):
     item = sentence(50, 14)
     short = item[:30] + item[34:]
