@@ -62,7 +62,9 @@ def group_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     # Linked documents share several of the shingles with their lowest hashes.  Of
     # those, the ones that no other document has tie it to nothing, and they come first.
-    samples = texts.mapInArrow(lambda batches: _samples(batches, percent), "shingle long, node long").distinct()
+    # Dealt by shingle, they are compared and counted where they are.
+    samples = texts.mapInArrow(lambda batches: _samples(batches, percent), "shingle long, node long")
+    samples = samples.repartition("shingle").distinct()
     shared = (
         samples.withColumn("n", F.count("*").over(Window.partitionBy("shingle")))
         .where("n > 1")
