@@ -22,6 +22,9 @@ executors' tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,7 +56,7 @@ def parse_lines(lines: DataFrame, schema: T.StructType, *, check_fields: bool =
     Adds ``blank`` (empty or whitespace only), ``not_json`` and ``records``, the
     array of typed records the line gives.  ``check_fields`` adds ``bad_field``
     (JSON with a declared field that is present, not null, yet unreadable),
-    which costs a second parse.
+    which costs a second parse of the lines in which a field is null.
     """
     line = F.col("line")
     # Each parse is its own column, computed once per line: the optimizer
@@ -73,8 +76,12 @@ def parse_lines(lines: DataFrame, schema: T.StructType, *, check_fields: bool =
     )
     if check_fields:
         text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+
+        def lacking(record: Column) -> Column:
+            return reduce(or_, [record[f.name].isNull() for f in schema.fields])
+
         parsed = parsed.withColumn(
-            "_texts", F.when(~F.col("blank") & ~F.col("not_json"), F.from_json(line, T.ArrayType(text), STRICT))
+            "_texts", F.when(~F.col("not_json") & F.exists("records", lacking), F.from_json(line, T.ArrayType(text), STRICT))
         )
 
         def unreadable(pair: Column) -> Column:
