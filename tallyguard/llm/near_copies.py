@@ -28,6 +28,8 @@ SAMPLE_PART = 4
 PIVOTS = 8
 #: About as many shingles are compared in one group.
 GROUP_SHINGLES = 1 << 21
+#: Up to so many rows of 24 bytes are sent to the texts; beyond, the texts are shuffled to the rows.
+SENT_ROWS = 1 << 21
 LINKS = "a long, b long"
 
 
@@ -78,7 +80,11 @@ def group_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
         .select("node", F.explode(F.slice("shared", 1, F.greatest(sampled - needed + 1 - alone, F.lit(0)))).alias("s"))
         .select("node", F.col("s.shingle").alias("shingle")),
         "ties",
-    ).select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("shingle")).alias("b"))
+    )
+    # Both sides come from storage, so that a very common shingle can be split among tasks.
+    lowest = stored(ties.groupBy("shingle").agg(F.min("node").alias("b"), F.max("node").alias("last")), "lowest")
+    lowest = lowest.where("b < last").drop("last")
+    ties = ties.join(lowest, "shingle").select(F.col("node").alias("a"), "b")
     # No link leaves a region of documents that are tied to each other.
     regions = connected_components(ties, f"{folder}/regions")
     members = stored(
@@ -93,7 +99,7 @@ def group_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     def link(group: pa.Table) -> pa.Table:
         return _linked(group["doc_id"].to_numpy(), group["text"].combine_chunks(), percent)
 
-    inside = texts.join(members.where("parts = 1").select("doc_id", "text_hash", "region"), ["doc_id", "text_hash"])
+    inside = _with_texts(texts, members.where("parts = 1").select("doc_id", "text_hash", "region"))
     links = inside.groupBy("region").applyInArrow(link, LINKS)
     large = members.where("parts > 1")
     if not large.isEmpty():
@@ -107,6 +113,16 @@ def group_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
 
 
+def _with_texts(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Join rows that have doc_id and text_hash to their texts.
+
+    Few documents are tied to others, so a table of them that is small enough
+    spares shuffling all the texts that have no part in the comparison.
+    """
+    sent = F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
+    return texts.join(sent, ["doc_id", "text_hash"])
+
+
 def _split(texts: DataFrame, members: DataFrame, percent: int, stored) -> tuple[DataFrame, DataFrame]:
     """Links to one pivot of each large region, and small groups that hold all other links.
 
@@ -124,10 +140,10 @@ def _split(texts: DataFrame, members: DataFrame, percent: int, stored) -> tuple[
         .select("region", "parts", "p.doc_id", "p.text_hash")
     )
     key = ["doc_id", "text_hash"]
-    dealt = texts.join(members.withColumn("part", F.pmod(spread, "parts")), key).select(
+    dealt = _with_texts(texts, members.withColumn("part", F.pmod(spread, "parts"))).select(
         "region", "part", "n_shingles", *key, "text"
     )
-    asked = stored(texts.join(pivots, key), "pivots").select(
+    asked = stored(_with_texts(texts, pivots), "pivots").select(
         "region", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), *key, "text"
     )
     measured = stored(

@@ -26,6 +26,8 @@ from tallyguard.workspace import new_run_dir
 
 FILE_BYTES = 1 << 30
 RANGE_BYTES = 256 << 20
+#: A small archive is written in up to so many smaller ranges.
+FEW_RANGES, SMALL_RANGE_BYTES = 32, 8 << 20
 LEAST_REVISIT_BYTES = 1000
 BATCH_ROWS = 500
 DATE = "1970-01-01T00:00:00Z"
@@ -76,15 +78,15 @@ def write_warc(
         .distinct()
     )
 
-    total, = digests.agg(F.sum(F.col("size").cast("long") + 1)).first()
+    total = digests.agg(F.sum(F.col("size").cast("long") + 1)).first()[0] or 0
     key = F.coalesce("page_id", F.xxhash64("digest"))
     splitters = sampled_splitters(
         digests,
         key,
         F.col("size") + 1,
         F.xxhash64("page_id", "digest"),
-        total or 0,
-        max(1, (total or 0) // range_bytes, spark.sparkContext.defaultParallelism),
+        total,
+        max(1, total // range_bytes, min(FEW_RANGES, total // SMALL_RANGE_BYTES)),
     )
     # A revisit's target travels as a row of its own that sorts just before the page.
     marked = revisits.select(
@@ -92,7 +94,7 @@ def write_warc(
     ).unionByName(rows.withColumn("digest", F.sha1(F.col("html").cast("binary"))), allowMissingColumns=True)
     ordered = (
         marked.withColumn("range", count_below(key, splitters, or_equal=True))
-        .repartition(len(splitters) + 1, "range")
+        .repartitionById(len(splitters) + 1, "range")
         .sortWithinPartitions("range", key, "page_id", "digest", F.col("refers_to").isNull(), "url")
     )
     temporary = f"{folder}/temporary-{uuid.uuid4().hex}"

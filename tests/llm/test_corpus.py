@@ -119,6 +119,17 @@ def test_archive_round_trip(spark):
         assert page_id in (1, 2) or bytes(got[page_id].payload) == payload
 
 
+def test_equal_pages_give_equal_archives(spark, monkeypatch):
+    monkeypatch.setattr(warc, "SMALL_RANGE_BYTES", 2000)
+    pages = spark.range(60).selectExpr("id AS page_id", "'u' AS url", "repeat(concat('<p>', id), 100) AS html")
+    listed = []
+    for tasks in (2, 5):
+        folder = new_run_dir(spark, "test-archive")
+        warc.write_warc(pages.repartition(tasks), folder)
+        listed.append(sorted(map(tuple, spark.read.parquet(f"{folder}/manifest").collect())))
+    assert listed[0] == listed[1] and len(listed[0]) > 5
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("plain &amp; simple", "plain & simple"),
     ("<body><nav><a>Menu</a></nav><article><h1>A</h1><p>b<b>c</b>\n d<br>e</article><div id='comments'>no</div>", "A bc d e"),
@@ -161,6 +172,12 @@ def test_near_copies_match_brute_force(spark, documents):
     assert near_copies.group_near_copies(documents.limit(0)).count() == 0
 
 
+def test_near_copies_agree_when_texts_are_shuffled(spark, documents, monkeypatch):
+    want = sorted(map(str, near_copies.group_near_copies(documents).collect()))
+    monkeypatch.setattr(near_copies, "SENT_ROWS", 0)
+    assert sorted(map(str, near_copies.group_near_copies(documents).collect())) == want
+
+
 def test_large_regions_are_split(spark, monkeypatch):
     base = sentence(20, 120).split()
     rows = [(i, " ".join([*base[: 120 - i % 60], *sentence(i, i % 60 // 2).split()])) for i in range(1, 150)]
