@@ -101,9 +101,10 @@ def group_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     inside = _with_texts(texts, members.where("parts = 1").select("doc_id", "text_hash", "region"))
     links = inside.groupBy("region").applyInArrow(link, LINKS)
-    large = members.where("parts > 1")
-    if not large.isEmpty():
-        star, groups = _split(texts, large, percent, stored)
+    large, level = members.where("parts > 1"), 0
+    while not large.isEmpty():
+        level += 1
+        star, groups, large = _split(texts, large, percent, lambda df, name: stored(df, f"{name}-{level}"))
         links = links.unionByName(star).unionByName(groups.groupBy("region", "cell", "x", "y").applyInArrow(link, LINKS))
     copies = filled.join(sets.select("node", F.col("doc_id").alias("b")), "node").select(F.col("doc_id").alias("a"), "b")
     roots = connected_components(links.unionByName(copies), f"{folder}/components")
@@ -123,14 +124,15 @@ def _with_texts(texts: DataFrame, rows: DataFrame) -> DataFrame:
     return texts.join(sent, ["doc_id", "text_hash"])
 
 
-def _split(texts: DataFrame, members: DataFrame, percent: int, stored) -> tuple[DataFrame, DataFrame]:
-    """Links to one pivot of each large region, and small groups that hold all other links.
+def _split(texts: DataFrame, members: DataFrame, percent: int, stored) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Links to one pivot of each large region, small groups, and large cells as regions; together they hold all links.
 
     Documents linked to the same pivot need not be compared with each other.  Each
     of the rest belongs to the cell of its nearest pivot, or to the last cell if it
     is far from all, and meets there whatever the triangle inequality lets be linked
-    to it.  A cell's rest and what it meets are dealt into parts, and each part of
-    the one is grouped with each part of the other.
+    to it.  A large cell of at most half its region is a region of its own, to be split
+    by new pivots.  In all others, the cell's rest and what it meets are dealt into
+    parts, and each part of the one is grouped with each part of the other.
     """
     far = 1 - percent / 100 + 1e-9
     spread = F.xxhash64("doc_id", "text_hash")
@@ -154,16 +156,17 @@ def _split(texts: DataFrame, members: DataFrame, percent: int, stored) -> tuple[
         ),
         "measured",
     )
-    most = (
+    most = stored(
         measured.select("region", F.posexplode("distances").alias("pivot", "distance"))
         .where(F.col("distance") <= far)
         .groupBy("region", "pivot")
         .count()
         .groupBy("region")
-        .agg(F.max_by("pivot", F.struct("count", "pivot")).alias("most"))
+        .agg(F.max_by("pivot", F.struct("count", "pivot")).alias("most")),
+        "most",
     )
     nearest = F.array_min("distances")
-    placed = measured.join(F.broadcast(most), "region").select(
+    placed = measured.join(most, "region").select(
         "region", "n_shingles", *key, "text", "distances", nearest.alias("nearest"),
         (F.element_at("distances", F.col("most") + 1) > far).alias("rest"),
     )
@@ -181,18 +184,30 @@ def _split(texts: DataFrame, members: DataFrame, percent: int, stored) -> tuple[
     cells = F.array_compact(F.concat(near, F.array(F.when(F.col("nearest") >= 1 - 2 * far, last))))
     met = placed.withColumn("cell", F.explode(cells))
     parts = F.ceil(F.sum("n_shingles") / GROUP_SHINGLES)
-    sizes = rest.groupBy("region", "cell").agg(parts.alias("xs")).join(
-        met.groupBy("region", "cell").agg(parts.alias("ys")), ["region", "cell"]
+    whole = members.groupBy("region").agg(F.max("parts").alias("whole"))
+    sizes = stored(
+        rest.groupBy("region", "cell").agg(parts.alias("xs"))
+        .join(met.groupBy("region", "cell").agg(parts.alias("ys")), ["region", "cell"])
+        .join(whole, "region")
+        .withColumn("again", F.expr("ys > 1 AND 2 * ys <= whole")),
+        "cells",
+    )
+    # What is left of a cell is among the documents it meets.
+    large = stored(
+        met.join(sizes.where("again"), ["region", "cell"]).select(
+            F.xxhash64("region", "cell").alias("region"), F.col("ys").alias("parts"), "n_shingles", *key
+        ),
+        "large",
     )
 
     def dealt_by(df: DataFrame, own: str, other: str) -> DataFrame:
         every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1))
-        return df.join(F.broadcast(sizes), ["region", "cell"]).select(
+        return df.join(sizes.where("NOT again"), ["region", "cell"]).select(
             "region", "cell", F.pmod(F.xxhash64("text_hash", "doc_id"), f"{own}s").alias(own), every.alias(other),
             "doc_id", "text",
         )
 
-    return star, dealt_by(rest, "x", "y").unionByName(dealt_by(met, "y", "x"))
+    return star, dealt_by(rest, "x", "y").unionByName(dealt_by(met, "y", "x")), large
 
 
 def _measure(part: pa.Table, pivots: pa.Table) -> pa.Table:

@@ -178,10 +178,7 @@ def test_near_copies_agree_when_texts_are_shuffled(spark, documents, monkeypatch
     assert sorted(map(str, near_copies.group_near_copies(documents).collect())) == want
 
 
-def test_large_regions_are_split(spark, monkeypatch):
-    base = sentence(20, 120).split()
-    rows = [(i, " ".join([*base[: 120 - i % 60], *sentence(i, i % 60 // 2).split()])) for i in range(1, 150)]
-    rows += [(200 + i, " ".join(base)) for i in range(20)]
+def linked_by_hand(rows):
     sets = {k: {tuple(t.lower().split()[i : i + 5]) for i in range(len(t.split()) - 4)} for k, t in rows}
     want = {k: k for k in sets}
     for a in sets:
@@ -189,6 +186,14 @@ def test_large_regions_are_split(spark, monkeypatch):
             if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and want[a] != want[b]:
                 low, high = sorted((want[a], want[b]))
                 want = {k: low if v == high else v for k, v in want.items()}
+    return want
+
+
+def test_large_regions_are_split(spark, monkeypatch):
+    base = sentence(20, 120).split()
+    rows = [(i, " ".join([*base[: 120 - i % 60], *sentence(i, i % 60 // 2).split()])) for i in range(1, 150)]
+    rows += [(200 + i, " ".join(base)) for i in range(20)]
+    want = linked_by_hand(rows)
     group_sizes = []
     monkeypatch.setattr(near_copies, "GROUP_SHINGLES", 4000)
     split = near_copies._split
@@ -199,6 +204,21 @@ def test_large_regions_are_split(spark, monkeypatch):
     assert max(r["count"] for r in sizes) < 120
 
 
+def test_large_cells_are_split_again(spark, monkeypatch):
+    kinds = [sentence(60 + k, 100).split() for k in range(6)]
+    texts = [[*kind[: 100 - 2 * i], *sentence(100 * k + i, 2 * i).split()] for k, kind in enumerate(kinds) for i in range(25)]
+    # Texts made of halves tie the kinds to each other.
+    texts += [[*a[:50], *b[50:]] for a, b in zip(kinds, kinds[1:])]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    levels = []
+    monkeypatch.setattr(near_copies, "GROUP_SHINGLES", 1500)
+    split = near_copies._split
+    monkeypatch.setattr(near_copies, "_split", lambda *a: levels.append(a) or split(*a))
+    got = near_copies.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == linked_by_hand(rows)
+    assert len(levels) > 1
+
+
 def test_rows_that_share_an_id_share_its_links(spark):
     short = sentence(31, 9)
     rows = [(10, sentence(30, 404)), (10, short), (11, short)]
