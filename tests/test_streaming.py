@@ -82,6 +82,36 @@ def test_live_report_withdraws_orders_repeated_later(spark):
     assert keyed == {10: (1, D("1.00")), 11: (1, D("75.00"))}
 
 
+def test_a_batch_repeated_after_its_publication_counts_nothing_twice(spark, tmp_path):
+    inbox, out, ckpt = (str(tmp_path / name) for name in ("inbox", "out", "ckpt"))
+    clients = spark.createDataFrame([(10, "Ana"), (11, "Bia")], CLIENT_SCHEMA)
+
+    def run():
+        query = live_reports.start_live_reports(line_stream(spark, inbox, 1), clients, out, ckpt)
+        query.awaitTermination()
+        tables = ("client_totals",)
+        return query, [multiset(rows_of(live_reports.published(spark, out, name))) for name in tables]
+
+    _deliver(spark, inbox, ["a.jsonl", "b.jsonl"])
+    query, reports = run()
+    # The state is a table, so no batch has to open a store for each partition of it.
+    assert not query.lastProgress["stateOperators"]
+    for name in ("1", ".1.crc"):
+        os.remove(f"{ckpt}/commits/{name}")
+    again, repeated = run()
+    assert again.lastProgress["batchId"] == 1 and repeated == reports
+
+
+def test_a_restart_needs_the_tables_of_earlier_batches(spark, tmp_path):
+    inbox, ckpt = str(tmp_path / "inbox"), str(tmp_path / "ckpt")
+    clients = spark.createDataFrame([(10, "Ana")], CLIENT_SCHEMA)
+    _deliver(spark, inbox, ["a.jsonl"])
+    live_reports.start_live_reports(line_stream(spark, inbox), clients, str(tmp_path / "out"), ckpt).awaitTermination()
+    _deliver(spark, inbox, ["b.jsonl"])
+    with pytest.raises(StreamingQueryException, match="lacks the tables"):
+        live_reports.start_live_reports(line_stream(spark, inbox), clients, str(tmp_path / "new"), ckpt).awaitTermination()
+
+
 def _names(spark, out):
     table = read_published(spark, out, "names")
     return table and {r.name for r in table.collect()}
