@@ -89,7 +89,7 @@ def test_a_batch_repeated_after_its_publication_counts_nothing_twice(spark, tmp_
     def run():
         query = live_reports.start_live_reports(line_stream(spark, inbox, 1), clients, out, ckpt)
         query.awaitTermination()
-        tables = ("client_totals", "client_totals_by_id", "quality_report", "rule_counts")
+        tables = ("client_totals", "client_totals_by_id", "quality_report", "rule_counts", "valid_orders")
         return query, [multiset(rows_of(live_reports.published(spark, out, name))) for name in tables]
 
     _deliver(spark, inbox, ["a.jsonl", "b.jsonl"])
