@@ -8,17 +8,15 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyguard.llm.words import slices, spans
+from tallyguard.llm.words import SMALL_SLICE_BYTES, slices, spans
 
 Q = 8  # bytes of a gram, so that one fits a machine word
-SLICE_BYTES = 4 << 20
 BLOCK_BYTES = 4 << 20
 #: Items are also searched in pieces of a third of their length, within these bounds.
 LEAST_PIECE = 48
@@ -67,14 +65,14 @@ def without_passages(
 
 
 def _is_clean(texts: Column, index: Broadcast) -> Column:
-    @F.pandas_udf("boolean")
-    def clean(rows: pd.Series) -> pd.Series:
-        batch = pa.record_batch([pa.array(rows, pa.string(), from_pandas=True).fill_null("")], ["text"])
+    @F.arrow_udf("boolean")
+    def clean(rows: pa.Array) -> pa.Array:
+        batch = pa.record_batch([rows.fill_null("")], ["text"])
         found = []
-        for part in slices(iter([batch]), SLICE_BYTES):
+        for part in slices(iter([batch]), SMALL_SLICE_BYTES):
             leaks = {passage[0] for passage in _passages(_folded(part["text"]), index.value)}
             found += [i not in leaks for i in range(part.num_rows)]
-        return pd.Series(found, dtype=bool)
+        return pa.array(found, pa.bool_())
 
     return clean(texts)
 
@@ -174,7 +172,7 @@ def _short(grams: np.ndarray) -> np.ndarray:
 
 
 def _search(batches: Iterator[pa.RecordBatch], index: GramIndex) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, SLICE_BYTES):
+    for batch in slices(batches, SMALL_SLICE_BYTES):
         texts = _folded(batch["text"])
         found = []
         for doc, item, start, end, edits in _passages(texts, index):

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyguard.llm.words import slices, split_words
+from tallyguard.llm.words import SMALL_SLICE_BYTES, slices, split_words
 
 STATISTICS = (
     "size",
@@ -40,7 +40,7 @@ def statistics(docs: DataFrame) -> DataFrame:
     """Add the array ``statistics`` to the columns id and text; a null text counts as empty."""
 
     def measure(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, SMALL_SLICE_BYTES):
             values = text_statistics(batch["text"])
             rows = pa.FixedSizeListArray.from_arrays(pa.array(values.ravel()), values.shape[1])
             yield pa.record_batch([batch["id"], rows.cast(pa.list_(pa.float64()))], ["id", "statistics"])
@@ -174,7 +174,7 @@ def score_texts(model: Discriminant, texts: Column) -> Column:
     @F.pandas_udf("double")
     def score(rows: pd.Series) -> pd.Series:
         batch = pa.record_batch([pa.array(rows, pa.string(), from_pandas=True)], ["text"])
-        parts = [model.score(text_statistics(part["text"])) for part in slices(iter([batch]))]
+        parts = [model.score(text_statistics(part["text"])) for part in slices(iter([batch]), SMALL_SLICE_BYTES)]
         return pd.Series(np.concatenate([np.zeros(0), *parts]))
 
     return score(texts)

@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 import xxhash
 
 SLICE_BYTES = 4 << 20
+#: For work whose arrays take up to 80 times as much memory as the texts.
+SMALL_SLICE_BYTES = 1 << 20
 
 
 def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
