@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyguard.llm.components import connected_components
-from tallyguard.llm.words import hash_words, slices, spans, split_words
+from tallyguard.llm.words import SMALL_SLICE_BYTES, hash_words, slices, spans, split_words
 from tallyguard.workspace import new_run_dir
 
 SHINGLE_WORDS = 5
@@ -228,27 +228,42 @@ def _measure(part: pa.Table, pivots: pa.Table) -> pa.Table:
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts' distinct shingles as sorted hashes, one text after the other, and their numbers."""
     codes, words, counts = split_words(texts, lower=True)
-    hashes = hash_words(words.to_pylist()).view(np.uint64)[codes]
-    ends = np.cumsum(counts)
-    lengths = np.minimum(counts, SHINGLE_WORDS)
-    runs = np.where(counts > 0, counts - lengths + 1, 0)
-    owner = np.repeat(np.arange(len(counts)), runs)
-    first = spans(ends - counts, runs)
-    length = lengths[owner]
-    mixed = length.astype(np.uint64)
-    for i in range(SHINGLE_WORDS):
-        word = hashes[np.minimum(first + i, len(hashes) - 1)]
-        mixed = np.where(i < length, (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + word, mixed)
-    shingles = ((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)).view(np.int64)
-    order = np.lexsort((shingles, owner))
-    owner, shingles = owner[order], shingles[order]
-    new = np.ones(len(owner), dtype=bool)
-    new[1:] = (owner[1:] != owner[:-1]) | (shingles[1:] != shingles[:-1])
-    return shingles[new], np.bincount(owner[new], minlength=len(counts))
+    hashes = hash_words(words.to_numpy(zero_copy_only=False).tolist()).view(np.uint64)[codes]
+    starts = np.cumsum(counts) - counts
+    runs = np.maximum(counts - SHINGLE_WORDS + 1, np.minimum(counts, 1))
+    ends = np.cumsum(runs)
+    shingles = np.empty(runs.sum(), np.int64)
+    long = counts >= SHINGLE_WORDS
+    if long.any():
+        last = len(hashes) - SHINGLE_WORDS + 1
+        every = _run_hashes([hashes[i : last + i] for i in range(SHINGLE_WORDS)])
+        shingles[spans((ends - runs)[long], runs[long])] = every[spans(starts[long], runs[long])]
+    for size in range(1, SHINGLE_WORDS):
+        short = counts == size
+        shingles[ends[short] - 1] = _run_hashes([hashes[starts[short] + i] for i in range(size)])
+    for a, b in zip((ends - runs).tolist(), ends.tolist()):
+        shingles[a:b].sort()
+    new = np.ones(len(shingles), dtype=bool)
+    new[1:] = shingles[1:] != shingles[:-1]
+    new[(ends - runs)[runs > 0]] = True
+    before = np.concatenate([[0], np.cumsum(new)])
+    return shingles[new], before[ends] - before[ends - runs]
+
+
+def _run_hashes(words: list[np.ndarray]) -> np.ndarray:
+    """Hashes of many runs of words at once; each array holds the hashes of one word of every run."""
+    mixed = np.full(len(words[0]), len(words), np.uint64)
+    for word in words:
+        mixed ^= mixed >> np.uint64(29)
+        mixed *= np.uint64(0x9E3779B97F4A7C15)
+        mixed += word
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= np.uint64(0xD6E8FEB86659FD93)
+    return mixed.view(np.int64)
 
 
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, SMALL_SLICE_BYTES):
         shingles, sizes = shingle_sets(batch["text"])
         columns = [batch["doc_id"], batch["text_hash"], pa.array(sizes), pa.array(_set_hashes(shingles, sizes))]
         yield pa.record_batch(columns, ["doc_id", "text_hash", "n_shingles", "node"])
@@ -275,7 +290,7 @@ def _sample_size(sizes: Column, percent: int) -> tuple[Column, Column]:
 
 
 def _samples(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, SMALL_SLICE_BYTES):
         shingles, sizes = shingle_sets(batch["text"])
         missing = sizes - -(-sizes * percent // 100)
         sampled = np.minimum(sizes, missing + np.maximum(sizes // SAMPLE_PART, 1))

@@ -3,9 +3,11 @@
 import hashlib
 import os
 import time
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -420,3 +422,39 @@ def test_deeply_nested_pages_take_time_in_proportion():
     started = time.process_time()
     assert extraction.main_text(f"<body>{'<div>' * 30_000}{text}{'</div>' * 30_000}</body>") == text
     assert time.process_time() - started < 5
+
+
+def _most_memory(work) -> float:
+    """MB that Python and numpy take at once."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def _large_batch():
+    texts = [sentence(seed, 300) for seed in range(20)] * 100
+    ids = pa.array(range(len(texts)), pa.int64())
+    return pa.record_batch([ids, pa.array(texts), ids], ["doc_id", "text", "text_hash"])
+
+
+def test_the_search_for_leaks_needs_little_memory_at_once():
+    item = type("Item", (), {"item_id": 1, "text": sentence(99, 40)})
+    index, batch = contamination.GramIndex.build([item], 0.1, 16), _large_batch()
+    assert _most_memory(lambda: list(contamination._search(iter([batch]), index))) < 50
+
+
+def test_shingling_needs_little_memory_at_once():
+    batch = _large_batch()
+    assert _most_memory(lambda: list(near_copies._sizes(iter([batch])))) < 30
+
+
+def test_shingles_of_short_and_long_texts_side_by_side():
+    texts = [None, "a b", "", "A b", "a b c d e", "b a", "a b c d e f a b c d e f", "a b c d", " a", "b c d e f"]
+    shingles, sizes = near_copies.shingle_sets(pa.array(texts))
+    assert sizes.tolist() == [0, 1, 0, 1, 1, 1, 6, 1, 1, 1]
+    sets = [set(part.tolist()) for part in np.split(shingles, np.cumsum(sizes)[:-1])]
+    assert sets[1] == sets[3] != sets[5] and sets[4] < sets[6] > sets[9]
+    assert len(set().union(*sets)) == 10
