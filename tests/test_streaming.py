@@ -9,6 +9,7 @@ from decimal import Decimal as D
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyguard.functions.rows import repeat_rows
 from tallyguard.operators import audit as A
@@ -102,6 +103,22 @@ def test_a_batch_repeated_after_its_publication_counts_nothing_twice(spark, tmp_
     assert again.lastProgress["batchId"] == 1 and repeated == reports
 
 
+def test_clients_are_read_once_for_all_batches(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(name):
+        read.add(1)
+        return name
+
+    clients = spark.createDataFrame([(10, "Ana"), (11, "Bia")], CLIENT_SCHEMA)
+    clients = clients.withColumn("name", F.udf(seen, "string")("name"))
+    inbox, out, ckpt = (str(tmp_path / name) for name in ("inbox", "out", "ckpt"))
+    _deliver(spark, inbox, ["a.jsonl", "b.jsonl", "c.jsonl"])
+    query = live_reports.start_live_reports(line_stream(spark, inbox, 1), clients, out, ckpt)
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 2 and read.value == 2
+
+
 def test_a_restart_needs_the_tables_of_earlier_batches(spark, tmp_path):
     inbox, ckpt = str(tmp_path / "inbox"), str(tmp_path / "ckpt")
     clients = spark.createDataFrame([(10, "Ana")], CLIENT_SCHEMA)
