@@ -22,7 +22,7 @@ from tallyguard.operators import distribution as D
 from tallyguard.operators import totals as TT
 from tallyguard.schemas import MONEY_TOTAL_TYPE
 from tallyguard.sources import json_lines as J
-from tallyguard.sources.sinks import write_and_reload, write_table
+from tallyguard.sources.sinks import read_back, write_and_reload, write_tables
 
 FIVE_REPORTS = (
     "quality_report",
@@ -60,15 +60,16 @@ def write_five_reports(audit: DataFrame, clients: DataFrame, out_dir: str) -> di
     ``sort_segment`` give their presentation order when read.
     """
     summary = write_and_reload(audit, f"{out_dir}/audit_by_id")
-    write_table(A.quality_report(summary), f"{out_dir}/quality_report")
-    totals = write_and_reload(
-        TT.client_totals(A.valid_orders(summary), clients), f"{out_dir}/client_totals"
-    )
+    totals = TT.client_totals(A.valid_orders(summary), clients)
+    write_tables({"quality_report": A.quality_report(summary), "client_totals": totals}, out_dir)
+    totals = read_back(audit.sparkSession, f"{out_dir}/client_totals", totals.schema)
     stats = write_and_reload(
         D.total_statistics_exact(totals), f"{out_dir}/total_statistics_exact"
     )
-    write_table(D.above_mean(totals, stats), f"{out_dir}/clients_above_mean")
-    write_table(D.in_band(totals, stats), f"{out_dir}/clients_in_percentile_band")
+    write_tables(
+        {"clients_above_mean": D.above_mean(totals, stats), "clients_in_percentile_band": D.in_band(totals, stats)},
+        out_dir,
+    )
     return {name: audit.sparkSession.read.parquet(f"{out_dir}/{name}") for name in FIVE_REPORTS}
 
 
