@@ -119,6 +119,17 @@ def test_clients_are_read_once_for_all_batches(spark, tmp_path):
     assert query.lastProgress["batchId"] == 2 and read.value == 2
 
 
+def test_rule_counts_come_from_the_stored_audit(spark):
+    clients = spark.createDataFrame([(10, "Ana"), (11, "Bia")], CLIENT_SCHEMA)
+    rows = [(1, 10, D("5")), (1, 10, D("5")), (1, 11, None), (2, 99, D("0")), (2, 99, D("-1")), (3, None, D("1")),
+            (None, 10, D("1")), (None, 10, None), (None, None, D("0")), (None, 99, D("2")), (4, 11, D("3"))]
+    for orders in (spark.createDataFrame(rows, ORDER_SCHEMA), spark.createDataFrame([], ORDER_SCHEMA)):
+        pairs = A.known_pairs(orders, clients)
+        want = A.rule_counts_from_pairs(pairs, A.rule_label_rows(spark))
+        got = A.rule_counts_from_summary(A.counted_summary_from_pairs(pairs))
+        assert multiset(rows_of(got)) == multiset(rows_of(want))
+
+
 def test_a_restart_needs_the_tables_of_earlier_batches(spark, tmp_path):
     inbox, ckpt = str(tmp_path / "inbox"), str(tmp_path / "ckpt")
     clients = spark.createDataFrame([(10, "Ana")], CLIENT_SCHEMA)
