@@ -130,6 +130,20 @@ def test_rule_counts_come_from_the_stored_audit(spark):
         assert multiset(rows_of(got)) == multiset(rows_of(want))
 
 
+def test_each_batch_stores_only_its_own_records(spark, tmp_path):
+    inbox, out, ckpt = (str(tmp_path / name) for name in ("inbox", "out", "ckpt"))
+    clients = spark.createDataFrame([(10, "Ana"), (11, "Bia")], CLIENT_SCHEMA)
+    for name in FILES:
+        _deliver(spark, inbox, [name])
+        live_reports.start_live_reports(line_stream(spark, inbox, 1), clients, out, ckpt).awaitTermination()
+    stored = [sorted(r.id for r in spark.read.parquet(str(folder)).where("id IS NOT NULL").collect())
+              for folder in sorted((tmp_path / "out/landed").iterdir())]
+    assert stored == [[1, 2], [3, 4], [1]]
+    got = multiset(rows_of(live_reports.published(spark, out, "rule_counts")))
+    pairs = A.known_pairs(J.scan(_all_lines(spark), ORDER_SCHEMA), clients)
+    assert got == multiset(rows_of(A.rule_counts_from_pairs(pairs, A.rule_label_rows(spark))))
+
+
 def test_a_restart_needs_the_tables_of_earlier_batches(spark, tmp_path):
     inbox, ckpt = str(tmp_path / "inbox"), str(tmp_path / "ckpt")
     clients = spark.createDataFrame([(10, "Ana")], CLIENT_SCHEMA)
