@@ -303,12 +303,16 @@ def _linked(ids: np.ndarray, texts: pa.Array, percent: int) -> pa.Table:
     """Ties of every linked document of a region to the smallest one it is connected to."""
     shingles, sizes = shingle_sets(texts)
     starts = np.cumsum(sizes) - sizes
-    places = np.unique(shingles, return_inverse=True)[1]
+    places, holds = np.unique(shingles, return_inverse=True, return_counts=True)[1:]
     count = len(sizes)
+    # The documents that hold a shingle, one shingle after the other.
+    holders = np.repeat(np.arange(count, dtype=np.int32), sizes)[np.argsort(places, kind="stable")]
+    first = np.cumsum(holds) - holds
     group = np.full(count, -1)
+    left = np.arange(count)  # all documents without a group, and some that have got one since
     far = 1 - percent / 100 + 1e-9
     pivots = np.zeros((0, count))  # distances of all documents to the first few pivots
-    member = np.zeros(places.max(initial=0) + 1, dtype=bool)
+    member = np.zeros(len(holds), dtype=bool)
 
     for seed in np.argsort(ids, kind="stable"):
         if group[seed] >= 0:
@@ -317,15 +321,21 @@ def _linked(ids: np.ndarray, texts: pa.Array, percent: int) -> pa.Table:
         waiting = [seed]
         while waiting:
             pivot = waiting.pop()
-            open_ones = group < 0
-            if not open_ones.any():
-                break
-            keep = len(pivots) < PIVOTS
-            # Linked documents are about equally far from every pivot.
-            near = np.arange(count) if keep else np.flatnonzero(
-                open_ones & (np.abs(pivots - pivots[:, pivot, None]) <= far).all(axis=0)
-            )
             own = places[starts[pivot] : starts[pivot] + sizes[pivot]]
+            keep = len(pivots) < PIVOTS
+            if keep:
+                near = np.arange(count)
+            else:
+                # A linked document has at least one of these, as it may lack one fewer.
+                lacking = len(own) - -(-len(own) * percent // 100)
+                rarest = own[np.argsort(holds[own], kind="stable")[: lacking + 1]]
+                if holds[rarest].sum() < len(left):
+                    near = np.unique(holders[spans(first[rarest], holds[rarest])])
+                    near = near[group[near] < 0]
+                else:
+                    near = left = left[group[left] < 0]
+                # Linked documents are about equally far from every pivot.
+                near = near[(np.abs(pivots[:, near] - pivots[:, pivot, None]) <= far).all(axis=0)]
             member[own] = True
             hits = member[places[spans(starts[near], sizes[near])]]
             member[own] = False
@@ -333,7 +343,7 @@ def _linked(ids: np.ndarray, texts: pa.Array, percent: int) -> pa.Table:
             union = sizes[near] + sizes[pivot] - shared
             if keep:
                 pivots = np.vstack([pivots, 1 - shared / np.maximum(union, 1)])
-            linked = near[(100 * shared >= percent * union) & (union > 0) & open_ones[near]]
+            linked = near[(100 * shared >= percent * union) & (union > 0) & (group[near] < 0)]
             group[linked] = seed
             waiting += linked.tolist()
     tied = group != np.arange(count)

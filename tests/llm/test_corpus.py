@@ -458,3 +458,14 @@ def test_shingles_of_short_and_long_texts_side_by_side():
     sets = [set(part.tolist()) for part in np.split(shingles, np.cumsum(sizes)[:-1])]
     assert sets[1] == sets[3] != sets[5] and sets[4] < sets[6] > sets[9]
     assert len(set().union(*sets)) == 10
+
+
+def test_texts_with_little_in_common_are_not_all_compared(monkeypatch):
+    read, spans = [], near_copies.spans
+    monkeypatch.setattr(near_copies, "spans", lambda a, n: read.append(int(n.sum())) or spans(a, n))
+    # Made-up texts: each shares one run of words with the next, and the last two are near copies.
+    texts = [" ".join(f"w{20 * i + j}" for j in range(25)) for i in range(400)]
+    texts.append(texts[-1] + " end")
+    links = near_copies._linked(np.arange(401), pa.array(texts), 75)
+    assert links.to_pylist() == [{"a": 400, "b": 399}]
+    assert sum(read) < 20 * 401 * 25
